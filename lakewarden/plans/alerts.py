@@ -203,7 +203,11 @@ def alert_indicator_asof(records: DataFrame, versions: DataFrame) -> DataFrame:
         F.col("value").isNotNull() & F.col("fetched_at").isNotNull()
     )
     # One version per (value, fetch): the smallest attribute id (numerically, then as text).
-    id_order = F.struct(F.col("attribute_id").try_cast("decimal(38,0)").alias("n"), F.col("attribute_id").alias("s"))
+    id_order = F.struct(
+        F.col("attribute_id").isNull().alias("missing"),
+        F.col("attribute_id").try_cast("decimal(38,0)").alias("n"),
+        F.col("attribute_id").alias("s"),
+    )
     v = (
         v.groupBy("value", "fetched_at", "fetch_id")
         .agg(F.min(F.struct(id_order.alias("o"), F.struct("attribute_id", "event_id", "to_ids", "deleted").alias("a"))).alias("m"))

@@ -79,12 +79,16 @@ def _later_rows(later: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def syslog_table(lines: DataFrame) -> DataFrame:
-    """The syslog table after all deliveries in ``lines``, computed in one pass."""
-    lines = normalise_batch(lines)
+    """The syslog table after all deliveries in ``lines``, computed in one pass.
+
+    Later deliveries are reduced to one row per key on their raw text (ties
+    broken by the raw columns compared as text), then every row is normalised.
+    """
     first, later = _split_first_delivery(lines)
     latest, nulls = _later_rows(later)
     merged = upsert(first, latest, [KEY]).unionByName(nulls)
-    return merged.select(*[c for c in SYSLOG_TABLE_COLUMNS if c in merged.columns])
+    table = normalise_batch(merged)
+    return table.select(*[c for c in SYSLOG_TABLE_COLUMNS if c in table.columns])
 
 
 def ingest_syslog(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
@@ -94,12 +98,11 @@ def ingest_syslog(spark: SparkSession, lines: DataFrame, table_path: str) -> Dat
     to one row per key, are merged in one upsert and written through a
     staging copy.  Rows are spread over 6 partitions before each write.
     """
-    lines = normalise_batch(lines)
     first, later = _split_first_delivery(lines)
-    create_table(first, table_path, SYSLOG_WRITE_PARTITIONS)
+    create_table(normalise_batch(first), table_path, SYSLOG_WRITE_PARTITIONS)
     latest, nulls = _later_rows(later)
     target = open_table(spark, table_path)
-    merged = upsert(target, latest, [KEY]).unionByName(nulls)
+    merged = upsert(target, normalise_batch(latest), [KEY]).unionByName(normalise_batch(nulls))
     replace_table(spark, merged, table_path, SYSLOG_WRITE_PARTITIONS)
     return open_table(spark, table_path).select(*SYSLOG_TABLE_COLUMNS)
 

@@ -267,15 +267,15 @@ def active_indicators(attributes: DataFrame, types=None) -> DataFrame:
 def indicators_by_category_type(attributes: DataFrame) -> DataFrame:
     """Live indicators by (category, type), with per-category subtotals and a grand total."""
     a = live(attributes).withColumn("v", norm(F.col("attribute_value")))
-    grouped = a.cube("attribute_category", "attribute_type").agg(
+    grouped = a.rollup("attribute_category", "attribute_type").agg(
         F.count(F.lit(1)).alias("attributes"),
         F.count_distinct("v").alias("distinct_values"),
         F.count(F.when(F.col("attribute_to_ids").eqNullSafe(True), 1)).alias("ids_flagged"),
         F.grouping_id().alias("gid"),
     )
-    # cube yields gid 0 (both), 1 (category only), 3 (total) and 2 (type only); keep 0, 1, 3.
-    level = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).when(F.col("gid") == 3, 2)
-    return grouped.where(F.col("gid") != 2).select(
+    # rollup yields grouping ids 0 (category, type), 1 (category) and 3 (total).
+    level = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).otherwise(2)
+    return grouped.select(
         "attribute_category", "attribute_type", level.cast("int").alias("level"),
         "attributes", "distinct_values", "ids_flagged",
     )
