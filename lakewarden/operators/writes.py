@@ -123,18 +123,18 @@ def save_or_merge(
 
     ``keys`` are given by their raw names and cleaned like the columns.
     """
-    batch = normalise_batch(df)
-    keys = clean_names(list(keys))
-    latest = clean_names(list(latest))
+    raw_keys, raw_latest = list(keys), list(latest)
+    keys = clean_names(raw_keys)
     if not table_exists(spark, path):
-        if dedupe_on_create:
-            batch = dedupe_by_key(batch, keys, latest)
-        create_table(batch, path, partitions)
+        batch = dedupe_by_key(df, raw_keys, raw_latest) if dedupe_on_create else df
+        create_table(normalise_batch(batch), path, partitions)
         return {"status": "created", "table": path}
     target = open_table(spark, path)
     if target.isEmpty():
-        append_evolve(spark, batch, path, partitions)
+        append_evolve(spark, normalise_batch(df), path, partitions)
         return {"status": "appended", "table": path}
-    merged = upsert(target, dedupe_by_key(batch, keys, latest), keys)
+    # One row per key, chosen on the delivered (raw) text, then normalised.
+    batch = normalise_batch(dedupe_by_key(df, raw_keys, raw_latest))
+    merged = upsert(target, batch, keys)
     replace_table(spark, merged, path, partitions)
     return {"status": "merged", "table": path}
