@@ -288,6 +288,14 @@ def correlation_clusters(spark, source_dir):
     return event_clusters(events_tbl.select("id"), edges)
 
 
+def indicator_to_ids_model(spark, source_dir):
+    """Train on older indicators' to_ids flags; predictions for the newest ones."""
+    from lakewarden.plans.models import to_ids_predictions
+
+    ev = usable_events(spark, source_dir)
+    return to_ids_predictions(threat_intel.attributes_table(ev), threat_intel.events_table(ev))
+
+
 def sql_paginate(spark, source_dir, page: int = 3, page_size: int = 1000):
     attrs = attributes_table(spark, source_dir)
     order = [F.col("attribute_id").try_cast("decimal(38,0)").asc_nulls_last(), F.col("attribute_id").asc()]
