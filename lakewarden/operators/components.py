@@ -5,9 +5,13 @@ the events of a popular value), the graph is kept bipartite: event -> value
 edges.  Each round, every value takes the least label of its events and every
 event the least label of its values; rounds repeat until no label changes.
 Both steps are grouped aggregations with map-side combining, so a value shared
-by a third of all events is reduced per partition before any shuffle.  Each
-round's labels are checkpointed to the shared checkpoint folder, which cuts
-the lineage and lets a lost executor recompute only the current round.
+by a third of all events is reduced per partition before any shuffle.
+
+The edges are written once, and each round's labels are written as a table in
+the run's folder under ``spark.checkpoint.dir``: every round then starts from
+stored data (no growing lineage, no re-parsing of the source), and a lost
+executor costs at most the current round.  Earlier rounds' folders, made by
+this run, are removed as it goes.
 """
 
 from __future__ import annotations
@@ -15,31 +19,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakewarden.session import new_run_folder, remove_own_folder
+
 
 def min_label_components(
-    nodes: DataFrame, edges: DataFrame, node: str = "id", via: tuple[str, ...] = ("type", "value"),
+    nodes: DataFrame,
+    edges: DataFrame,
+    node: str = "id",
+    via: tuple[str, ...] = ("type", "value"),
     max_rounds: int = 100,
+    folder: str | None = None,
 ) -> DataFrame:
     """(node, label): label is the least node id (as text) of the node's component."""
+    spark = nodes.sparkSession
+    folder = folder or new_run_folder(spark, "components")
     via = list(via)
-    labels = nodes.select(F.col(node).alias("n")).where(F.col("n").isNotNull()).distinct().withColumn("label", F.col("n"))
-    e = edges.select(F.col(node).alias("n"), *via).distinct()
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
+    edges.select(F.col(node).alias("n"), *via).distinct().write.parquet(f"{folder}/edges")
+    e = spark.read.parquet(f"{folder}/edges")
+    start = nodes.select(F.col(node).alias("n")).where(F.col("n").isNotNull()).distinct()
+    start.withColumn("label", F.col("n")).write.parquet(f"{folder}/round=0")
+    labels = spark.read.parquet(f"{folder}/round=0")
+    for r in range(1, max_rounds + 1):
         per_value = e.join(labels, "n").groupBy(*via).agg(F.min("label").alias("vlabel"))
         per_node = e.join(per_value, via).groupBy("n").agg(F.min("vlabel").alias("cand"))
         step = labels.join(per_node, "n", "left").select(
             "n",
             F.least("label", F.coalesce("cand", "label")).alias("label"),
-            (F.coalesce(F.col("cand") < F.col("label"), F.lit(False))).alias("changed"),
-        ).checkpoint()
-        changed = step.where("changed").limit(1).count()
-        labels = step.select("n", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("n", node)
+            F.coalesce(F.col("cand") < F.col("label"), F.lit(False)).alias("changed"),
+        )
+        step.write.parquet(f"{folder}/round={r}")
+        remove_own_folder(spark, f"{folder}/round={r - 1}")
+        stored = spark.read.parquet(f"{folder}/round={r}")
+        labels = stored.select("n", "label")
+        if stored.where("changed").limit(1).count() == 0:
+            return labels.withColumnRenamed("n", node)
+    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
 def event_clusters(events: DataFrame, edges: DataFrame) -> DataFrame:

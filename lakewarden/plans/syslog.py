@@ -33,7 +33,7 @@ from lakewarden.functions.times import (
     utc_date,
     utc_hour,
 )
-from lakewarden.operators.dedupe import dedupe_by_key
+from lakewarden.operators.dedupe import dedupe_by_key, latest_per_key
 from lakewarden.operators.layout import SYSLOG_WRITE_PARTITIONS, rebalance
 from lakewarden.operators.merge import upsert
 from lakewarden.operators.sequences import previous_distinct_time, running_flag_count
@@ -63,9 +63,20 @@ def read_syslog_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _split_first_delivery(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows of the first delivery, rows of all later ones).
+
+    The first delivery is found with one global min (a single-row result) and
+    used as a literal, so both halves share one plan shape and Spark can reuse
+    their shuffles instead of recomputing them.
+    """
     order = F.struct(*[F.col(c) for c in DELIVERY])
-    first = lines.select(F.min(order)).scalar()
-    is_first = order == first
+    first = lines.select(F.min(order).alias("m")).first()["m"]
+    if first is None:
+        return lines, lines.limit(0)
+    is_first = F.coalesce(
+        (F.col("delivered_at") == F.lit(first["delivered_at"])) & (F.col("source_file") == F.lit(first["source_file"])),
+        F.lit(False),
+    )
     return lines.where(is_first), lines.where(~is_first)
 
 
@@ -73,7 +84,8 @@ def _later_rows(later: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(latest row per non-NULL key, one NULL-key row per delivery) of later deliveries."""
     per_delivery = dedupe_by_key(later, [KEY, *DELIVERY])
     keyed = per_delivery.where(F.col(KEY).isNotNull())
-    latest = dedupe_by_key(keyed, [KEY], latest=list(DELIVERY))
+    # Rows are unique per (key, delivery) now, so the delivery order alone picks the survivor.
+    latest = latest_per_key(keyed, [KEY], list(DELIVERY))
     nulls = per_delivery.where(F.col(KEY).isNull())
     return latest, nulls
 
