@@ -4,19 +4,21 @@ The survivor is the row with the greatest ``latest`` columns (compared in
 order); rows still tied are ordered by their remaining columns compared as text,
 NULL first, and the first one wins.  All NULL keys form one group.
 
-This is written as two grouped aggregations instead of a ``row_number`` window:
-aggregates combine map-side, so a key that holds a third of all rows is reduced
-inside each input partition before the shuffle instead of landing whole in one
-task.
+Written as ``row_number() == 1`` over a window partitioned by the key: Spark
+plans this as a ``WindowGroupLimit`` that keeps the top row per key inside each
+input partition *before* the shuffle and again after it, so a key holding a
+third of all rows is cut down map-side instead of landing whole in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_RN = "__rn"
+
 
 def _q(c: str):
     return F.col(f"`{c}`")
@@ -26,45 +28,33 @@ def _as_text(df: DataFrame, c: str):
     dtype = dict(df.dtypes)[c]
     if dtype.startswith("map"):
         return F.to_json(_q(c))
+    if dtype == "string":
+        return _q(c)
     return _q(c).cast("string")
 
 
+def first_per_key(df: DataFrame, keys: Sequence[str], order) -> DataFrame:
+    """One row per key: the first row in ``order`` (a list of sort Columns)."""
+    w = Window.partitionBy(*[_q(k) for k in keys]).orderBy(*order)
+    return df.withColumn(_RN, F.row_number().over(w)).where(F.col(_RN) == 1).drop(_RN)
+
+
 def dedupe_by_key(
     df: DataFrame,
     keys: Sequence[str],
     latest: Sequence[str] = (),
 ) -> DataFrame:
     """One row per distinct ``keys`` value; see the module docstring for the survivor."""
-    keys = list(keys)
-    latest = list(latest)
+    keys, latest = list(keys), list(latest)
     rest = [c for c in df.columns if c not in keys and c not in latest]
-    row = F.struct(*[_q(c) for c in df.columns]).alias("row")
-    text_order = F.struct(*[_as_text(df, c).alias(f"t{i}") for i, c in enumerate(rest)])
-    # Step 1: within one (key, latest) group, the row first by its text ordering.
-    step1 = df.groupBy(*[_q(c) for c in keys + latest]).agg(
-        F.min(F.struct(text_order.alias("o"), row)).getField("row").alias("row")
-    )
-    if not latest:
-        return step1.select("row.*")
-    # Step 2: per key, the group with the greatest latest columns (unique per key now).
-    order = F.struct(*[F.col("row").getField(c).alias(f"l{i}") for i, c in enumerate(latest)])
-    step2 = step1.groupBy(*[F.col("row").getField(c).alias(c) for c in keys]).agg(
-        F.max(F.struct(order.alias("o"), F.col("row"))).getField("row").alias("row")
-    )
-    return step2.select("row.*")
+    order = [_q(c).desc_nulls_last() for c in latest] + [_as_text(df, c).asc_nulls_first() for c in rest]
+    return first_per_key(df, keys, order)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row with the greatest ``order`` columns.
 
     ``order`` must break all ties (for example a fetch id), so the survivor is
-    deterministic.  One map-side-combined aggregation.
+    deterministic.
     """
-    keys = list(keys)
-    row = F.struct(*[_q(c) for c in df.columns])
-    ordering = F.struct(*[_q(c) for c in order])
-    return (
-        df.groupBy(*[_q(c) for c in keys])
-        .agg(F.max_by(row, ordering).alias("row"))
-        .select("row.*")
-    )
+    return first_per_key(df, keys, [_q(c).desc_nulls_last() for c in order])

@@ -2,63 +2,86 @@
 
 A window partitioned by host alone sends all of one host's rows to one task;
 with one host sending a tenth of all lines that task would hold a tenth of
-the table.  These helpers partition by (entity, time bucket) instead and carry
-the needed value across bucket boundaries with a second, tiny window over one
-row per (entity, bucket).  The result equals the unbucketed window.
+the table.  These helpers partition by (entity, time bucket) instead, so the
+rows move in one shuffle spread over many tasks, and carry what a bucket
+needs from the entity's earlier buckets through a small table of one row per
+(entity, bucket).  Results equal those of the unbucketed window.
+
+Windows use range frames over epoch microseconds, so rows tied in time always
+see each other, whatever order Spark puts them in.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Default bucket width: one hour of event time.
 HOUR_MICROS = 3_600_000_000
 
+_B, _M = "__bucket", "__micros"
+
 
-def _bucket(t: Column, width: int) -> Column:
-    return F.floor(F.unix_micros(t) / F.lit(width))
+def _bucketed(df: DataFrame, time_col: str, width: int) -> DataFrame:
+    micros = F.unix_micros(F.col(time_col))
+    return df.withColumn(_M, micros).withColumn(_B, F.floor(micros / F.lit(width)))
 
 
-def previous_distinct_time(
+def previous_time(
     df: DataFrame, entity: Sequence[str], time_col: str, out: str = "prev_time", width: int = HOUR_MICROS
 ) -> DataFrame:
-    """Add the greatest earlier ``time_col`` of the same entity to each row.
+    """Add, per row, the greatest time of the entity's *other* rows that is not later.
 
-    ``df`` must hold one row per (entity, time); "earlier" means strictly less.
-    NULL when the entity has no earlier time.
+    A row tied in time with another row of the entity gets its own time; a row
+    with no earlier row gets NULL.  Rows with a NULL time are dropped.
     """
     entity = list(entity)
-    b = "__bucket"
-    x = df.withColumn(b, _bucket(F.col(time_col), width))
-    in_bucket = Window.partitionBy(*entity, b).orderBy(time_col)
-    x = x.withColumn("__prev_in_bucket", F.lag(time_col).over(in_bucket))
-    per_bucket = x.groupBy(*entity, b).agg(F.max(time_col).alias("__bucket_max"))
-    across = Window.partitionBy(*entity).orderBy(b)
-    carry = per_bucket.withColumn("__carry", F.lag("__bucket_max").over(across)).drop("__bucket_max")
-    x = x.join(carry, on=entity + [b], how="inner")
-    return x.withColumn(out, F.coalesce("__prev_in_bucket", "__carry")).drop(b, "__prev_in_bucket", "__carry")
+    x = _bucketed(df.where(F.col(time_col).isNotNull()), time_col, width)
+    w = Window.partitionBy(*entity, _B).orderBy(_M)
+    x = x.withColumn("__before", F.max(_M).over(w.rangeBetween(Window.unboundedPreceding, -1))).withColumn(
+        "__ties", F.count(F.lit(1)).over(w.rangeBetween(0, 0))
+    )
+    carry = (
+        x.groupBy(*entity, _B)
+        .agg(F.max(_M).alias("__bmax"))
+        .withColumn("__carry", F.lag("__bmax").over(Window.partitionBy(*entity).orderBy(_B)))
+        .drop("__bmax")
+    )
+    x = x.join(carry, on=entity + [_B], how="inner")
+    prev = F.when(F.col("__ties") > 1, F.col(_M)).otherwise(F.coalesce("__before", "__carry"))
+    return x.withColumn(out, F.timestamp_micros(prev)).drop(_B, _M, "__before", "__ties", "__carry")
 
 
-def running_flag_count(
-    df: DataFrame, entity: Sequence[str], time_col: str, flag: str, out: str, width: int = HOUR_MICROS
+def session_numbers(
+    df: DataFrame, entity: Sequence[str], time_col: str, gap_seconds: float, out: str = "session_no",
+    width: int = HOUR_MICROS,
 ) -> DataFrame:
-    """Add the number of rows with ``flag`` true up to and including each row.
+    """Number each entity's rows into sessions (1, 2, ...) split by gaps longer than ``gap_seconds``.
 
-    ``df`` must hold one row per (entity, time), so time order is total.
+    Rows with a NULL time are dropped.
     """
     entity = list(entity)
-    b = "__bucket"
-    x = df.withColumn(b, _bucket(F.col(time_col), width))
-    flag_int = F.col(flag).cast("long")
-    in_bucket = Window.partitionBy(*entity, b).orderBy(time_col).rowsBetween(Window.unboundedPreceding, 0)
-    x = x.withColumn("__in_bucket", F.sum(flag_int).over(in_bucket))
-    per_bucket = x.groupBy(*entity, b).agg(F.sum(flag_int).alias("__bucket_flags"))
-    across = Window.partitionBy(*entity).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.withColumn("__offset", F.coalesce(F.sum("__bucket_flags").over(across), F.lit(0))).drop(
-        "__bucket_flags"
+    gap = F.lit(int(gap_seconds * 1_000_000))
+    x = _bucketed(df.where(F.col(time_col).isNotNull()), time_col, width)
+    w = Window.partitionBy(*entity, _B).orderBy(_M)
+    lag = F.lag(_M).over(w)
+    x = x.withColumn("__ls", (lag.isNotNull() & (F.col(_M) - lag > gap)).cast("long"))
+    x = x.withColumn("__run", F.sum("__ls").over(w.rangeBetween(Window.unboundedPreceding, 0)))
+    per_entity = Window.partitionBy(*entity).orderBy(_B)
+    summary = (
+        x.groupBy(*entity, _B)
+        .agg(F.min(_M).alias("__bmin"), F.max(_M).alias("__bmax"), F.sum("__ls").alias("__bls"))
+        .withColumn("__pmax", F.lag("__bmax").over(per_entity))
+        .withColumn("__first", (F.col("__pmax").isNull() | (F.col("__bmin") - F.col("__pmax") > gap)).cast("long"))
+        .withColumn(
+            "__offset",
+            F.coalesce(F.sum(F.col("__bls") + F.col("__first")).over(per_entity.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+        )
+        .select(*entity, _B, "__first", "__offset")
+    )
+    x = x.join(summary, on=entity + [_B], how="inner")
+    return x.withColumn(out, F.col("__offset") + F.col("__first") + F.col("__run")).drop(
+        _B, _M, "__ls", "__run", "__first", "__offset"
     )
-    x = x.join(offsets, on=entity + [b], how="inner")
-    return x.withColumn(out, F.col("__offset") + F.col("__in_bucket")).drop(b, "__in_bucket", "__offset")

@@ -19,7 +19,8 @@ from lakewarden.operators.dedupe import dedupe_by_key
 from lakewarden.operators.merge import upsert
 from lakewarden.operators.writes import create_table, overwrite_table, replace_table
 from lakewarden.plans import alerts, landing, sql, syslog, threat_intel
-from lakewarden.session import ensure_checkpoint_dir, new_run_folder, source_path
+from lakewarden.plans.lake import stored_table
+from lakewarden.session import new_run_folder, source_path
 from lakewarden.sources import readers
 from lakewarden.sources.tables import open_table
 from lakewarden.streaming import alerts as alert_stream
@@ -36,27 +37,39 @@ def _read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
 
 
 def syslog_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The syslog table after loading every delivery (computed, not written)."""
-    return syslog.syslog_table(_read(spark, source_dir, "syslog_lines"))
+    """The syslog table after loading every delivery (stored on first use)."""
+    return stored_table(spark, source_dir, "syslog", ["syslog_lines"],
+                        lambda: syslog.syslog_table(_read(spark, source_dir, "syslog_lines")))
 
 
 def usable_events(spark: SparkSession, source_dir: str) -> DataFrame:
-    return threat_intel.usable_events(_read(spark, source_dir, "misp_event_docs"))
+    """Parsed usable event responses (fetch_id, fetched_at, e), stored on first use."""
+    return stored_table(spark, source_dir, "usable_events", ["misp_event_docs"],
+                        lambda: threat_intel.usable_events(_read(spark, source_dir, "misp_event_docs")))
 
 
 def attributes_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return threat_intel.attributes_table(usable_events(spark, source_dir))
+    return stored_table(spark, source_dir, "attributes", ["misp_event_docs"],
+                        lambda: threat_intel.attributes_table(usable_events(spark, source_dir)))
 
 
 def events_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return threat_intel.events_table(usable_events(spark, source_dir))
+    return stored_table(spark, source_dir, "events", ["misp_event_docs"],
+                        lambda: threat_intel.events_table(usable_events(spark, source_dir)))
 
 
 def alert_records(spark: SparkSession, source_dir: str, with_index: bool = False) -> DataFrame:
-    """Alert records parsed from every envelope (repeats kept), as the ingest writes them."""
+    """Alert records parsed from every envelope (repeats kept), as the ingest writes them,
+    without the envelope body (stored on first use, with each record's position in its body).
+
+    The body is the one large column and every record repeats its envelope's;
+    no analytic reads it, so the stored copy leaves it out.
+    """
     from lakewarden.streaming.records import explode_records
 
-    return explode_records(_read(spark, source_dir, "hub_envelopes"), with_index=with_index)
+    recs = stored_table(spark, source_dir, "alert_records", ["hub_envelopes"],
+                        lambda: explode_records(_read(spark, source_dir, "hub_envelopes"), with_index=True).drop("body"))
+    return recs if with_index else recs.drop("record_index")
 
 
 def _active(spark: SparkSession, source_dir: str, types=None) -> DataFrame:
@@ -255,8 +268,7 @@ def stale_indicators(spark, source_dir):
 
 
 def events_without_ids_attributes(spark, source_dir):
-    ev = usable_events(spark, source_dir)
-    return threat_intel.events_without_ids_attributes(threat_intel.events_table(ev), threat_intel.attributes_table(ev))
+    return threat_intel.events_without_ids_attributes(events_table(spark, source_dir), attributes_table(spark, source_dir))
 
 
 def feed_event_coverage(spark, source_dir):
@@ -265,10 +277,8 @@ def feed_event_coverage(spark, source_dir):
 
 
 def org_event_summary(spark, source_dir):
-    ev = usable_events(spark, source_dir)
-    return threat_intel.org_event_summary(
-        threat_intel.events_table(ev), threat_intel.orgs_table(ev, "Org"), threat_intel.attributes_table(ev)
-    )
+    orgs = threat_intel.orgs_table(usable_events(spark, source_dir), "Org")
+    return threat_intel.org_event_summary(events_table(spark, source_dir), orgs, attributes_table(spark, source_dir))
 
 
 def purge_deleted_attributes(spark, source_dir):
@@ -281,10 +291,8 @@ def purge_deleted_attributes(spark, source_dir):
 def correlation_clusters(spark, source_dir):
     from lakewarden.operators.components import event_clusters
 
-    ensure_checkpoint_dir(spark)
-    ev = usable_events(spark, source_dir)
-    events_tbl = threat_intel.events_table(ev)
-    edges = threat_intel.correlatable(events_tbl, threat_intel.attributes_table(ev))
+    events_tbl = events_table(spark, source_dir)
+    edges = threat_intel.correlatable(events_tbl, attributes_table(spark, source_dir))
     return event_clusters(events_tbl.select("id"), edges)
 
 
@@ -292,8 +300,7 @@ def indicator_to_ids_model(spark, source_dir):
     """Train on older indicators' to_ids flags; predictions for the newest ones."""
     from lakewarden.plans.models import to_ids_predictions
 
-    ev = usable_events(spark, source_dir)
-    return to_ids_predictions(threat_intel.attributes_table(ev), threat_intel.events_table(ev))
+    return to_ids_predictions(attributes_table(spark, source_dir), events_table(spark, source_dir))
 
 
 def sql_paginate(spark, source_dir, page: int = 3, page_size: int = 1000):
@@ -438,7 +445,9 @@ def alert_indicator_asof(spark, source_dir):
 
 
 def serialize_alert_rows(spark, source_dir):
-    return sql.serialize_rows(alert_records(spark, source_dir))
+    from lakewarden.streaming.records import explode_records
+
+    return sql.serialize_rows(explode_records(_read(spark, source_dir, "hub_envelopes")))
 
 
 def sql_over_lake(spark, source_dir, query: str | None = None):

@@ -33,10 +33,10 @@ from lakewarden.functions.times import (
     utc_date,
     utc_hour,
 )
-from lakewarden.operators.dedupe import dedupe_by_key, latest_per_key
+from lakewarden.operators.dedupe import dedupe_by_key
 from lakewarden.operators.layout import SYSLOG_WRITE_PARTITIONS, rebalance
 from lakewarden.operators.merge import upsert
-from lakewarden.operators.sequences import previous_distinct_time, running_flag_count
+from lakewarden.operators.sequences import previous_time, session_numbers
 from lakewarden.operators.writes import create_table, normalise_batch, replace_table, save_or_merge
 from lakewarden.session import source_path
 from lakewarden.sources.tables import open_table
@@ -82,11 +82,8 @@ def _split_first_delivery(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _later_rows(later: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(latest row per non-NULL key, one NULL-key row per delivery) of later deliveries."""
-    per_delivery = dedupe_by_key(later, [KEY, *DELIVERY])
-    keyed = per_delivery.where(F.col(KEY).isNotNull())
-    # Rows are unique per (key, delivery) now, so the delivery order alone picks the survivor.
-    latest = latest_per_key(keyed, [KEY], list(DELIVERY))
-    nulls = per_delivery.where(F.col(KEY).isNull())
+    latest = dedupe_by_key(later.where(F.col(KEY).isNotNull()), [KEY], latest=list(DELIVERY))
+    nulls = dedupe_by_key(later.where(F.col(KEY).isNull()), [KEY, *DELIVERY])
     return latest, nulls
 
 
@@ -162,14 +159,7 @@ def host_error_gaps(table: DataFrame) -> DataFrame:
     A line tied in time with another error line of the host has gap 0.
     """
     errors = _error_lines(table)
-    times = errors.groupBy("host", "TimeGenerated_UTC").agg(F.count(F.lit(1)).alias("n"))
-    times = previous_distinct_time(times, ["host"], "TimeGenerated_UTC", "prev_distinct")
-    times = times.select(
-        "host",
-        "TimeGenerated_UTC",
-        F.when(F.col("n") > 1, F.col("TimeGenerated_UTC")).otherwise(F.col("prev_distinct")).alias("prev_time"),
-    )
-    out = errors.join(times, on=["host", "TimeGenerated_UTC"], how="inner")
+    out = previous_time(errors, ["host"], "TimeGenerated_UTC", "prev_time")
     return out.select(
         "host", KEY, "TimeGenerated_UTC", "prev_time",
         seconds_between(F.col("TimeGenerated_UTC"), F.col("prev_time")).alias("gap_seconds"),
@@ -179,19 +169,13 @@ def host_error_gaps(table: DataFrame) -> DataFrame:
 def host_sessions(table: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Activity sessions per host, split where lines are more than ``gap_seconds`` apart."""
     lines = table.select(host_key(F.col("Host_Name")).alias("host"), "TimeGenerated_UTC").where(
-        F.col("host").isNotNull() & F.col("TimeGenerated_UTC").isNotNull()
+        F.col("host").isNotNull()
     )
-    times = lines.groupBy("host", "TimeGenerated_UTC").agg(F.count(F.lit(1)).alias("n"))
-    times = previous_distinct_time(times, ["host"], "TimeGenerated_UTC", "prev")
-    starts = times.withColumn(
-        "starts",
-        F.col("prev").isNull() | (seconds_between(F.col("TimeGenerated_UTC"), F.col("prev")) > gap_seconds),
-    )
-    numbered = running_flag_count(starts, ["host"], "TimeGenerated_UTC", "starts", "session_no")
+    numbered = session_numbers(lines, ["host"], "TimeGenerated_UTC", gap_seconds)
     return numbered.groupBy("host", "session_no").agg(
         F.min("TimeGenerated_UTC").alias("session_start"),
         F.max("TimeGenerated_UTC").alias("session_end"),
-        F.sum("n").alias("lines"),
+        F.count(F.lit(1)).alias("lines"),
     ).select(F.col("host"), F.col("session_no").cast("int"), "session_start", "session_end", "lines")
 
 

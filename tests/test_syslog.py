@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from lakewarden.operators.sequences import previous_distinct_time, running_flag_count
+from lakewarden.operators.sequences import previous_time, session_numbers
 from lakewarden.plans import syslog
 from lakewarden.sources.tables import open_table
 from tests.helpers import rows
@@ -73,28 +73,33 @@ def _times(n, seed, hosts=("hot", "cold")):
     return out
 
 
-def test_bucketed_previous_time_equals_plain_window(spark):
-    data = sorted(set(_times(400, 1)))
-    df = spark.createDataFrame(data, "host string, t timestamp")
-    got = previous_distinct_time(df, ["host"], "t", "prev", width=600_000_000)
+def test_bucketed_previous_time_equals_brute_force(spark):
+    data = _times(400, 1)
+    data += data[:30]  # ties in time
+    df = spark.createDataFrame([(i, h, t) for i, (h, t) in enumerate(data)], "i int, host string, t timestamp")
+    got = previous_time(df, ["host"], "t", "prev", width=600_000_000)
     expected = []
-    last = {}
-    for h, t in data:
-        expected.append((h, t, last.get(h)))
-        last[h] = t
-    assert rows(got.select("host", "t", "prev")) == rows(expected)
-
-
-def test_bucketed_running_count_equals_plain_cumsum(spark):
-    data = sorted(set(_times(400, 2)))
-    flags = [(h, t, i % 3 == 0) for i, (h, t) in enumerate(data)]
-    df = spark.createDataFrame(flags, "host string, t timestamp, f boolean")
-    got = running_flag_count(df, ["host"], "t", "f", "n", width=900_000_000)
-    expected, acc = [], {}
-    for h, t, f in flags:
-        acc[h] = acc.get(h, 0) + int(f)
-        expected.append((h, t, f, acc[h]))
-    assert rows(got.select("host", "t", "f", "n")) == rows(expected)
+    for i, (h, t) in enumerate(data):
+        others = [u for j, (g, u) in enumerate(data) if j != i and g == h and u <= t]
+        expected.append((i, max(others) if others else None))
+    assert rows(got.select("i", "prev")) == rows(expected)
+
+
+def test_bucketed_sessions_equal_brute_force(spark):
+    data = _times(400, 2)
+    data += data[:30]
+    df = spark.createDataFrame([(i, h, t) for i, (h, t) in enumerate(data)], "i int, host string, t timestamp")
+    got = {r.i: r.n for r in session_numbers(df, ["host"], "t", 1800, "n", width=900_000_000).collect()}
+    for host in {h for h, _ in data}:
+        ts = sorted({t for h, t in data if h == host})
+        n, number = 0, {}
+        for k, t in enumerate(ts):
+            if k == 0 or (t - ts[k - 1]).total_seconds() > 1800:
+                n += 1
+            number[t] = n
+        for i, (h, t) in enumerate(data):
+            if h == host:
+                assert got[i] == number[t]
 
 
 def _table(spark, pairs, sev="Error"):
