@@ -32,6 +32,23 @@ records AS (
     rtype AS Type,
     json_extract_string(rec, '$.Url') AS Url,
     json_extract_string(rec, '$.Owner.email') AS owner_email,
+    CASE WHEN json_type(rec, '$.AdditionalData') = 'OBJECT' THEN {
+      'alertsCount': CASE WHEN json_type(rec, '$.AdditionalData.alertsCount') IN ('BIGINT', 'UBIGINT') THEN json_extract(rec, '$.AdditionalData.alertsCount')::INTEGER END,
+      'bookmarksCount': CASE WHEN json_type(rec, '$.AdditionalData.bookmarksCount') IN ('BIGINT', 'UBIGINT') THEN json_extract(rec, '$.AdditionalData.bookmarksCount')::INTEGER END,
+      'commentsCount': CASE WHEN json_type(rec, '$.AdditionalData.commentsCount') IN ('BIGINT', 'UBIGINT') THEN json_extract(rec, '$.AdditionalData.commentsCount')::INTEGER END,
+      'alertProductNames': CASE WHEN json_type(rec, '$.AdditionalData.alertProductNames') = 'ARRAY' THEN json_extract_string(rec, '$.AdditionalData.alertProductNames[*]') END,
+      'tactics': CASE WHEN json_type(rec, '$.AdditionalData.tactics') = 'ARRAY' THEN json_extract_string(rec, '$.AdditionalData.tactics[*]') END,
+      'techniques': CASE WHEN json_type(rec, '$.AdditionalData.techniques') = 'ARRAY' THEN json_extract_string(rec, '$.AdditionalData.techniques[*]') END
+    } END AS AdditionalData,
+    CASE WHEN json_type(rec, '$.Owner') = 'OBJECT' THEN {
+      'objectId': json_extract_string(rec, '$.Owner.objectId'), 'email': json_extract_string(rec, '$.Owner.email'),
+      'assignedTo': json_extract_string(rec, '$.Owner.assignedTo'), 'userPrincipalName': json_extract_string(rec, '$.Owner.userPrincipalName')
+    } END AS Owner,
+    json_extract_string(rec, '$.Description') AS Description,
+    json_extract_string(rec, '$.FileHashType') AS FileHashType,
+    json_extract_string(rec, '$.SourceSystem') AS SourceSystem,
+    json_extract_string(rec, '$.Tags') AS Tags,
+    json_extract_string(rec, '$.TrafficLightProtocolLevel') AS TrafficLightProtocolLevel,
     record_index,
     CASE WHEN rtype IS NULL OR rtype = '' THEN '_unknown' ELSE replace(rtype, ' ', '_') END AS table_name
   FROM rec_fields
