@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DAY_MICROS = 86_400_000_000
+HOUR_MICROS = 3_600_000_000
 
 
 def asof_latest(
@@ -24,7 +24,7 @@ def asof_latest(
     left_time: str,
     right_time: str,
     right_order: list[str],
-    bucket_micros: int = DAY_MICROS,
+    bucket_micros: int = HOUR_MICROS,
 ) -> DataFrame:
     """Left rows (repeats kept) that have a match, with a ``match`` struct column.
 

@@ -85,3 +85,30 @@ def session_numbers(
     return x.withColumn(out, F.col("__offset") + F.col("__first") + F.col("__run")).drop(
         _B, _M, "__ls", "__run", "__first", "__offset"
     )
+
+
+def previous_row(df: DataFrame, order: Sequence[str], out_cols: Sequence[str], time_col: str | None = None,
+                 width: int = 86_400_000_000) -> DataFrame:
+    """Add, per row, ``prev_<c>`` for ``out_cols`` of the row just before it in ``order``.
+
+    ``order`` must be a total order whose first column is a timestamp
+    (``time_col``, default the first order column).  There is no entity, so
+    instead of one window over all rows (a single task), rows are windowed per
+    time bucket and the last row of the nearest earlier bucket is carried in.
+    """
+    order = list(order)
+    time_col = time_col or order[0]
+    x = _bucketed(df, time_col, width)
+    key = F.struct(*[F.col(c) for c in order] + [F.col(c).alias("v_" + c) for c in out_cols])
+    w = Window.partitionBy(_B).orderBy(*order)
+    x = x.withColumn("__prev", F.lag(key).over(w))
+    carry = (
+        x.groupBy(_B).agg(F.max(key).alias("__last"))
+        .withColumn("__carry", F.lag("__last").over(Window.orderBy(_B)))
+        .drop("__last")
+    )
+    x = x.join(carry, _B, "inner")
+    prev = F.coalesce("__prev", "__carry")
+    for c in out_cols:
+        x = x.withColumn("prev_" + c, prev.getField("v_" + c))
+    return x.drop(_B, _M, "__prev", "__carry")

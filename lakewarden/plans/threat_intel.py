@@ -20,6 +20,7 @@ from lakewarden.functions.text import norm, norm_nonempty
 from lakewarden.functions.times import whole_epoch_seconds
 from lakewarden.operators.dedupe import latest_per_key
 from lakewarden.operators.layout import ATTRIBUTE_WRITE_PARTITIONS, FEED_WRITE_PARTITIONS, cached
+from lakewarden.operators.sequences import previous_row
 from lakewarden.operators.writes import create_table, replace_table
 from lakewarden.session import source_path
 from lakewarden.sources.documents import (
@@ -66,18 +67,17 @@ def feeds_table(calls: DataFrame) -> DataFrame:
 def feed_list_changes(calls: DataFrame) -> DataFrame:
     """Added, removed and changed feeds between consecutive usable feed-list calls.
 
-    Calls are paired with their predecessor through a window over one row per
-    call (the call list is small: one row per REST call), then the two feed
-    sets are compared with a full outer join on (call, feed id).
+    Each usable call is paired with the usable call before it (by fetched_at,
+    then fetch_id), then the two feed sets are compared with a full outer join
+    on (call, feed id).
     """
-    from pyspark.sql import Window
-
     usable_calls = (
         calls.where((F.col("status_code") == 200) & F.coalesce(F.json_array_length("body").isNotNull(), F.lit(False)))
         .select("fetch_id", "fetched_at")
     )
-    prev = F.lag("fetch_id").over(Window.orderBy("fetched_at", "fetch_id"))
-    pairs = usable_calls.select(F.col("fetch_id"), prev.alias("prev_fetch_id")).where(F.col("prev_fetch_id").isNotNull())
+    pairs = previous_row(usable_calls, ["fetched_at", "fetch_id"], ["fetch_id"]).select(
+        "fetch_id", F.col("prev_fetch_id")
+    ).where(F.col("prev_fetch_id").isNotNull())
     feeds = feed_rows(calls)
     compare = [c for c in FEED_COLUMNS if c != "id"]
     later = pairs.join(feeds, "fetch_id").select(
