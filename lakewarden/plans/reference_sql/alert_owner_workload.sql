@@ -1,8 +1,8 @@
 -- uses: alert_records
 r AS (
-  SELECT *, nullif(lower(regexp_replace(owner_email, '^\s+|\s+$', '', 'g')), '') AS owner FROM records
+  SELECT *, nullif(lower(regexp_replace(owner_email, '^\s+|\s+$', '', 'g')), '') AS owner_key FROM records
   WHERE table_name IN ('SecurityIncident', 'SecurityAlert', 'Security_Alert')
 )
-SELECT owner, table_name, count(*) AS records, count(*) FILTER (WHERE Active) AS active_records,
-  CAST(coalesce(sum(alertsCount), 0) AS BIGINT) AS alerts, max(TimeGenerated) AS last_time
-FROM r GROUP BY ALL
+SELECT owner_key AS owner, table_name, count(*) AS records, count(*) FILTER (WHERE Active) AS active_records,
+  CAST(coalesce(sum(AdditionalData.alertsCount), 0) AS BIGINT) AS alerts, max(TimeGenerated) AS last_time
+FROM r GROUP BY owner_key, table_name
