@@ -59,7 +59,7 @@ def append_evolve(spark: SparkSession, df: DataFrame, path: str, partitions: int
     if not table_exists(spark, path):
         create_table(df, path, partitions)
         return list(df.columns)
-    new = check_append_schema(open_table(spark, path).schema, df.schema)
+    new = check_append_schema(open_table(spark, path, merge_schema=True).schema, df.schema)
     rebalance(df, partitions).write.mode("append").parquet(path)
     return new
 
@@ -93,7 +93,7 @@ def overwrite_table(
     """
     df = clean_column_names(df)
     if table_exists(spark, path) and not overwrite_schema:
-        current = open_table(spark, path).schema
+        current = open_table(spark, path, merge_schema=True).schema
         if [(f.name, f.dataType) for f in current.fields] != [(f.name, f.dataType) for f in df.schema.fields]:
             raise SchemaMismatch("batch schema differs from the table; pass overwrite_schema=True")
     replace_table(spark, df, path, partitions)
@@ -129,7 +129,7 @@ def save_or_merge(
         batch = dedupe_by_key(df, raw_keys, raw_latest) if dedupe_on_create else df
         create_table(normalise_batch(batch), path, partitions)
         return {"status": "created", "table": path}
-    target = open_table(spark, path)
+    target = open_table(spark, path, merge_schema=True)
     if target.isEmpty():
         append_evolve(spark, normalise_batch(df), path, partitions)
         return {"status": "appended", "table": path}

@@ -71,3 +71,13 @@ def count_data_files(spark: SparkSession, path: str) -> int:
         if not name.startswith(("_", ".")):
             n += 1
     return n
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    fs, p = _hadoop_path(spark, path)
+    fs.mkdirs(p)

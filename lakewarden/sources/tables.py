@@ -14,11 +14,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def open_table(spark: SparkSession, path: str, schema=None, merge_schema: bool = True) -> DataFrame:
+def open_table(spark: SparkSession, path: str, schema=None, merge_schema: bool = False) -> DataFrame:
     """The current state of the table at ``path``.
 
     ``merge_schema`` unions the schemas of files written before and after an
-    additive schema change (new columns read as NULL in old rows).
+    additive schema change (new columns read as NULL in old rows).  It reads
+    every file footer, so it is off unless the table may have evolved.
     """
     reader = spark.read.option("mergeSchema", merge_schema)
     if schema is not None:

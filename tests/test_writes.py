@@ -20,7 +20,7 @@ def test_append_adds_new_columns_null_in_old_rows(spark, workdir):
     append_evolve(spark, spark.createDataFrame([(1, "a")], "id long, v string"), path)
     added = append_evolve(spark, spark.createDataFrame([(2, "b", "r")], "id long, v string, rule string"), path)
     assert added == ["rule"]
-    got = open_table(spark, path).select("id", "v", "rule")
+    got = open_table(spark, path, merge_schema=True).select("id", "v", "rule")
     assert rows(got) == rows([(1, "a", None), (2, "b", "r")])
 
 
