@@ -25,7 +25,7 @@ def _fragment(name: str) -> str:
 def compose(name: str) -> str:
     """The full DuckDB statement for query ``name``."""
     text = (SQL_DIR / f"{name}.sql").read_text()
-    lines = text.splitlines()
+    lines = [line for i, line in enumerate(text.splitlines()) if i == 0 or not line.startswith("--")]
     uses: list[str] = []
     if lines and lines[0].startswith("-- uses:"):
         uses = [u.strip() for u in lines[0][len("-- uses:"):].split(",") if u.strip()]
