@@ -131,6 +131,11 @@ def redelivered_syslog_changes(spark, source_dir):
     return syslog.redelivered_changes(_read(spark, source_dir, "syslog_lines"))
 
 
+def delivery_quality(spark, source_dir):
+    """Per syslog delivery: size, keys, unparseable times, keys inserted versus updated."""
+    return syslog.delivery_quality(_read(spark, source_dir, "syslog_lines"))
+
+
 def syslog_quarantine(spark, source_dir):
     path = new_run_folder(spark, "quarantine") + "/syslog_quarantine"
     return syslog.quarantine_syslog(spark, _read(spark, source_dir, "syslog_lines"), path)

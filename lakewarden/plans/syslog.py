@@ -324,6 +324,37 @@ def redelivered_changes(lines: DataFrame) -> DataFrame:
     )
 
 
+def delivery_quality(lines: DataFrame) -> DataFrame:
+    """Per delivery: rows, distinct and NULL keys, unparseable times, and keys it inserts or updates.
+
+    A key is inserted by the first delivery (by delivered_at, then source_file)
+    that carries it and updated by every later one.  Only grouped aggregations
+    and joins on small per-key and per-delivery results are used.
+    """
+    order = F.struct("delivered_at", "source_file")
+    keyed = lines.where(F.col(KEY).isNotNull())
+    firsts = keyed.groupBy(KEY).agg(F.min(order).alias("first"))
+    keys = keyed.select(KEY, "delivered_at", "source_file").distinct().join(firsts, KEY)
+    per_key = keys.groupBy("delivered_at", "source_file").agg(
+        F.count(F.when(order == F.col("first"), 1)).alias("inserted_keys"),
+        F.count(F.when(order != F.col("first"), 1)).alias("updated_keys"),
+    )
+    t = F.col("TimeGenerated_Abu_Dhabi_Muscat")
+    parsed = local_text_to_instant(t, "Asia/Muscat")
+    base = lines.groupBy("source_file", "delivered_at").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(KEY).alias("distinct_keys"),
+        F.count(F.when(F.col(KEY).isNull(), 1)).alias("null_keys"),
+        F.count(F.when(parsed.isNull(), 1)).alias("bad_times"),
+    )
+    out = base.join(per_key, ["delivered_at", "source_file"], "left")
+    return out.select(
+        "source_file", "delivered_at", "rows", "distinct_keys", "null_keys", "bad_times",
+        F.coalesce("inserted_keys", F.lit(0)).alias("inserted_keys"),
+        F.coalesce("updated_keys", F.lit(0)).alias("updated_keys"),
+    )
+
+
 def quarantine_checks(lines: DataFrame) -> DataFrame:
     """Lines that cannot be keyed or timed, with every failing check listed."""
     t = F.col("TimeGenerated_Abu_Dhabi_Muscat")
