@@ -224,3 +224,57 @@ def alert_indicator_asof(records: DataFrame, versions: DataFrame) -> DataFrame:
         F.col("match.row.deleted").alias("deleted"),
         F.col("match.row.fetched_at").alias("fetched_at"),
     )
+
+
+def indicator_sightings(syslog_table: DataFrame, records: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Per active indicator (type, normalised value): where and when its value was seen.
+
+    IP indicators are looked for in syslog host IPs and in IPv4 mentions of
+    syslog messages; every kind in the matching alert-record field.  Each
+    source is aggregated per value before the joins, so the joins are on one
+    row per value.  Indicators never seen get zero counts and NULL times.
+    """
+    from lakewarden.functions.text import ipv4_mentions
+    from lakewarden.plans.threat_intel import active_indicators
+
+    act = active_indicators(attributes).select("attribute_type", "value").where(F.col("value").isNotNull()).distinct()
+    ip_types = FIELD_INDICATOR_TYPES["NetworkSourceIP"]
+
+    def per_value(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("value").agg(
+            F.count(F.lit(1)).alias(name), F.min("t").alias(name + "_first"), F.max("t").alias(name + "_last")
+        )
+
+    host = per_value(syslog_table.select(norm(F.col("Host_IP")).alias("value"), F.col("TimeGenerated_UTC").alias("t"))
+                     .where(F.col("value").isNotNull()), "syslog_host_lines")
+    msg = per_value(syslog_table.select(F.explode(ipv4_mentions(F.col("Syslog_Message"))).alias("value"),
+                                        F.col("TimeGenerated_UTC").alias("t")), "syslog_message_lines")
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), norm(F.col(f)).alias("value")) for f in FIELD_INDICATOR_TYPES])
+    rec = records.select(F.explode(fields).alias("fv"), F.col("TimeGenerated").alias("t")).select("fv.field", "fv.value", "t")
+    rec = rec.where(F.col("value").isNotNull()).groupBy("field", "value").agg(
+        F.count(F.lit(1)).alias("alert_records"), F.min("t").alias("alert_records_first"), F.max("t").alias("alert_records_last")
+    )
+    pairs = [(f, t) for f, ts in FIELD_INDICATOR_TYPES.items() for t in ts]
+    field_of = F.create_map(*[F.lit(x) for ft in pairs for x in (ft[1], ft[0])])
+    is_ip = F.col("attribute_type").isin(*ip_types)
+    j = (
+        act.withColumn("field", field_of[F.col("attribute_type")])
+        .join(host, ["value"], "left")
+        .join(msg, ["value"], "left")
+        .join(rec, ["field", "value"], "left")
+    )
+    first = F.least(
+        F.when(is_ip, F.col("syslog_host_lines_first")), F.when(is_ip, F.col("syslog_message_lines_first")),
+        F.col("alert_records_first"),
+    )
+    last = F.greatest(
+        F.when(is_ip, F.col("syslog_host_lines_last")), F.when(is_ip, F.col("syslog_message_lines_last")),
+        F.col("alert_records_last"),
+    )
+    return j.select(
+        "attribute_type", "value",
+        F.when(is_ip, F.coalesce("syslog_host_lines", F.lit(0))).otherwise(F.lit(0)).alias("syslog_host_lines"),
+        F.when(is_ip, F.coalesce("syslog_message_lines", F.lit(0))).otherwise(F.lit(0)).alias("syslog_message_lines"),
+        F.coalesce("alert_records", F.lit(0)).alias("alert_records"),
+        first.alias("first_seen"), last.alias("last_seen"),
+    )

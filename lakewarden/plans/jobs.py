@@ -440,6 +440,13 @@ def ip_activity_profile(spark, source_dir):
     )
 
 
+def indicator_sightings(spark, source_dir):
+    """Per active indicator, how often and when its value was seen in syslog and alerts."""
+    return alerts.indicator_sightings(
+        syslog_table(spark, source_dir), alert_records(spark, source_dir), attributes_table(spark, source_dir)
+    )
+
+
 def alert_indicator_asof(spark, source_dir):
     ev = usable_events(spark, source_dir)
     versions = ev.select("fetch_id", "fetched_at", F.explode("e.Attribute").alias("a")).select(
