@@ -144,3 +144,15 @@ def test_volume_outliers_count_silent_hours(spark):
     mean = sum(counts) / 24
     sd = (sum((c - mean) ** 2 for c in counts) / 24) ** 0.5
     assert abs(got[0].mean - mean) < 1e-9 and abs(got[0].stddev - sd) < 1e-9
+
+
+def test_replayed_micro_batch_is_not_applied_twice(spark, workdir):
+    from lakewarden.streaming.syslog_files import delivery_applier
+
+    lines = spark.createDataFrame(_deliveries(), RAW)
+    apply = delivery_applier(workdir + "/t", workdir + "/_applied")
+    apply(lines.where(F.col("source_file") == "f1.csv"), 0)
+    apply(lines.where(F.col("source_file") == "f2.csv"), 1)
+    once = rows(open_table(spark, workdir + "/t"))
+    apply(lines.where(F.col("source_file") == "f2.csv"), 1)
+    assert rows(open_table(spark, workdir + "/t")) == once

@@ -138,3 +138,14 @@ def test_asof_picks_latest_version_at_or_before(spark):
     out = asof_latest(left, right, "ip", "t", "ft", ["ft", "fid"], bucket_micros=3_600_000_000)
     got = rows(out.select("n", F.col("match.row.label")))
     assert got == rows([(1, "z"), (1, "z"), (3, "q"), (5, "w")])
+
+
+def test_previous_row_across_buckets(spark):
+    from lakewarden.operators.sequences import previous_row
+
+    times = [_at(h) + datetime.timedelta(days=d) for d, h in [(0, 1), (0, 1), (0, 5), (2, 3), (9, 0), (9, 23)]]
+    data = [(i + 10, t) for i, t in enumerate(times)]
+    got = {r.fetch_id: r.prev_fetch_id for r in previous_row(
+        spark.createDataFrame(data, "fetch_id long, fetched_at timestamp"), ["fetched_at", "fetch_id"], ["fetch_id"]
+    ).collect()}
+    assert got == {10: None, 11: 10, 12: 11, 13: 12, 14: 13, 15: 14}
