@@ -86,48 +86,59 @@ def ingest_syslog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def syslog_daily_severity(spark, source_dir):
+    """Lines per UTC day and severity after all deliveries are merged."""
     return syslog.daily_severity(syslog_table(spark, source_dir))
 
 
 def noisiest_hosts(spark, source_dir):
+    """The ten hosts with most lines."""
     return syslog.noisiest_hosts(syslog_table(spark, source_dir))
 
 
 def host_error_gaps(spark, source_dir):
+    """Time since the same host's previous error-level line."""
     return syslog.host_error_gaps(syslog_table(spark, source_dir))
 
 
 def host_sessions(spark, source_dir):
+    """Per-host activity sessions split by quiet gaps over 30 minutes."""
     return syslog.host_sessions(syslog_table(spark, source_dir))
 
 
 def host_ip_history(spark, source_dir):
+    """IP addresses each host used, first and last seen."""
     return syslog.host_ip_history(syslog_table(spark, source_dir))
 
 
 def host_volume_outliers(spark, source_dir):
+    """Hours where a host sent more than mean + 3 standard deviations of its hourly lines."""
     return syslog.host_volume_outliers(syslog_table(spark, source_dir))
 
 
 def distinct_sources_per_host(spark, source_dir):
+    """Distinct firewall source addresses per host and UTC day."""
     return syslog.distinct_sources_per_host_day(syslog_table(spark, source_dir))
 
 
 def top_message_ips(spark, source_dir):
+    """Most-mentioned firewall source addresses."""
     return syslog.top_message_ips(syslog_table(spark, source_dir))
 
 
 def logs_from_ids_indicators(spark, source_dir):
+    """Lines whose host IP is an active IP indicator."""
     active = _active(spark, source_dir, threat_intel.IP_TYPES)
     return syslog.logs_from_indicator_hosts(syslog_table(spark, source_dir), active)
 
 
 def syslog_message_ioc_hits(spark, source_dir):
+    """Lines whose message mentions an IPv4 address that is an active IP indicator."""
     active = _active(spark, source_dir, threat_intel.IP_TYPES)
     return syslog.message_indicator_hits(syslog_table(spark, source_dir), active)
 
 
 def redelivered_syslog_changes(spark, source_dir):
+    """Lines sent in more than one export and which fields the last copy changed."""
     return syslog.redelivered_changes(_read(spark, source_dir, "syslog_lines"))
 
 
@@ -137,11 +148,13 @@ def delivery_quality(spark, source_dir):
 
 
 def syslog_quarantine(spark, source_dir):
+    """Lines that cannot be keyed or timed, with every failing check, written apart."""
     path = new_run_folder(spark, "quarantine") + "/syslog_quarantine"
     return syslog.quarantine_syslog(spark, _read(spark, source_dir, "syslog_lines"), path)
 
 
 def local_time_to_utc(spark, source_dir):
+    """The two Muscat wall-clock columns of every line as UTC instants."""
     return syslog.local_times(_read(spark, source_dir, "syslog_lines"))
 
 
@@ -175,6 +188,7 @@ def overwrite_with_latest_delivery(spark, source_dir):
 
 
 def rebalance_before_write(spark, source_dir):
+    """Write the lines over 6 even files and read them back."""
     path = new_run_folder(spark, "rebalance") + "/syslog_lines"
     return syslog.write_rebalanced(spark, _read(spark, source_dir, "syslog_lines"), path)
 
@@ -187,14 +201,17 @@ def scan_syslog_table(spark, source_dir):
 
 
 def preview_syslog_table(spark, source_dir):
+    """First 20 rows of the syslog table, ordered."""
     return syslog.preview(syslog_table(spark, source_dir), 20)
 
 
 def scan_parquet(spark, source_dir):
+    """Read delivered exports of each format into rows."""
     return readers.scan_parquet(spark, source_path(source_dir, "syslog_lines"))
 
 
 def table_row_counts(spark, source_dir):
+    """Rows of each landed source table."""
     return row_counts({t: _read(spark, source_dir, t) for t in SOURCE_TABLES})
 
 
@@ -202,6 +219,7 @@ def table_row_counts(spark, source_dir):
 
 
 def ingest_feeds(spark, source_dir):
+    """Feeds table from every usable feed-list response."""
     path = new_run_folder(spark, "feeds") + "/feeds"
     return threat_intel.ingest_feeds(spark, _read(spark, source_dir, "misp_feed_lists"), path)
 
@@ -212,76 +230,94 @@ def _ingest_events(spark, source_dir) -> dict:
 
 
 def ingest_events(spark, source_dir):
+    """Events, organisations, creators and indicators tables from event responses."""
     return _ingest_events(spark, source_dir)["events"].select(*threat_intel.EVENT_COLUMNS)
 
 
 def ingest_event_orgs(spark, source_dir):
+    """Events, organisations, creators and indicators tables from event responses."""
     return _ingest_events(spark, source_dir)["orgs"].select(*threat_intel.ORG_COLUMNS)
 
 
 def ingest_event_orgcs(spark, source_dir):
+    """Events, organisations, creators and indicators tables from event responses."""
     return _ingest_events(spark, source_dir)["orgcs"].select(*threat_intel.ORG_COLUMNS)
 
 
 def ingest_event_attributes(spark, source_dir):
+    """Events, organisations, creators and indicators tables from event responses."""
     return _ingest_events(spark, source_dir)["attributes"].select(*threat_intel.ATTRIBUTE_COLUMNS)
 
 
 def parse_feed_lists(spark, source_dir):
+    """One row per listed feed / per response, with validity."""
     return threat_intel.feed_rows(_read(spark, source_dir, "misp_feed_lists"))
 
 
 def feed_list_changes(spark, source_dir):
+    """Feeds added, removed or changed between consecutive feed lists."""
     return threat_intel.feed_list_changes(_read(spark, source_dir, "misp_feed_lists"))
 
 
 def parse_event_documents(spark, source_dir):
+    """One row per listed feed / per response, with validity."""
     return threat_intel.parsed_event_documents(_read(spark, source_dir, "misp_event_docs"))
 
 
 def event_doc_rejects(spark, source_dir):
+    """Responses that yield no event, with the reason, written apart."""
     path = new_run_folder(spark, "misp-rejects") + "/event_doc_rejects"
     return threat_intel.write_event_doc_rejects(spark, _read(spark, source_dir, "misp_event_docs"), path)
 
 
 def event_feed_links(spark, source_dir):
+    """Feeds and attributes as listed in each event's latest fetch."""
     return threat_intel.event_feed_links(usable_events(spark, source_dir))
 
 
 def event_attributes_current(spark, source_dir):
+    """Feeds and attributes as listed in each event's latest fetch."""
     return threat_intel.current_attributes(usable_events(spark, source_dir))
 
 
 def event_version_history(spark, source_dir):
+    """Fetches, versions and attribute counts per event over time."""
     return threat_intel.event_version_history(usable_events(spark, source_dir))
 
 
 def indicators_by_category_type(spark, source_dir):
+    """Live indicators by category and type with subtotals."""
     return threat_intel.indicators_by_category_type(attributes_table(spark, source_dir))
 
 
 def indicator_value_summary(spark, source_dir):
+    """Per indicator value: events, rows, first and last stamp, any IDS flag."""
     return threat_intel.indicator_value_summary(attributes_table(spark, source_dir))
 
 
 def attribute_daily_new(spark, source_dir):
+    """Indicators per day of their own timestamp and category."""
     return threat_intel.attribute_daily_new(attributes_table(spark, source_dir))
 
 
 def stale_indicators(spark, source_dir):
+    """Active indicators not refreshed within 14 days of the newest."""
     return threat_intel.stale_indicators(attributes_table(spark, source_dir))
 
 
 def events_without_ids_attributes(spark, source_dir):
+    """Events with no live IDS-flagged attribute."""
     return threat_intel.events_without_ids_attributes(events_table(spark, source_dir), attributes_table(spark, source_dir))
 
 
 def feed_event_coverage(spark, source_dir):
+    """Per feed: events referencing it, published ones."""
     feeds = threat_intel.feeds_table(_read(spark, source_dir, "misp_feed_lists"))
     return threat_intel.feed_event_coverage(feeds, events_table(spark, source_dir))
 
 
 def org_event_summary(spark, source_dir):
+    """Per owning organisation: events, published events, live and IDS attributes."""
     orgs = threat_intel.orgs_table(usable_events(spark, source_dir), "Org")
     return threat_intel.org_event_summary(events_table(spark, source_dir), orgs, attributes_table(spark, source_dir))
 
@@ -294,6 +330,7 @@ def purge_deleted_attributes(spark, source_dir):
 
 
 def correlation_clusters(spark, source_dir):
+    """Clusters of events connected by shared indicator values."""
     from lakewarden.operators.components import event_clusters
 
     events_tbl = events_table(spark, source_dir)
@@ -309,6 +346,7 @@ def indicator_to_ids_model(spark, source_dir):
 
 
 def sql_paginate(spark, source_dir, page: int = 3, page_size: int = 1000):
+    """One page of an ordered result within the route's bounds."""
     attrs = attributes_table(spark, source_dir)
     order = [F.col("attribute_id").try_cast("decimal(38,0)").asc_nulls_last(), F.col("attribute_id").asc()]
     cols = ["attribute_id", "attribute_event_id", "attribute_type", "attribute_value", "attribute_to_ids"]
@@ -334,6 +372,7 @@ def ingest_alert_stream(spark, source_dir):
 
 
 def alert_stream_rejects(spark, source_dir):
+    """Envelopes whose body gave no record, from the side output."""
     folder = new_run_folder(spark, "alerts")
     run = alert_stream.start_alert_ingest(
         _envelope_stream(spark, source_dir), folder + "/tables", folder + "/_checkpoints",
@@ -344,6 +383,7 @@ def alert_stream_rejects(spark, source_dir):
 
 
 def alert_type_table_read(spark, source_dir, table_name: str = "SecurityIncident"):
+    """One record type's table, read by filtering the table root."""
     folder = new_run_folder(spark, "alerts")
     run = alert_stream.start_alert_ingest(
         _envelope_stream(spark, source_dir), folder + "/tables", folder + "/_checkpoints", available_now=True
@@ -364,6 +404,7 @@ def alert_stream_timed_run(spark, source_dir, duration_s: float = 20.0):
 
 
 def alert_counts_by_window(spark, source_dir):
+    """Records and distinct source IPs per type in 15-minute windows, late data included."""
     folder = new_run_folder(spark, "windows")
     stateful.use_rocksdb_state(spark)
     q = stateful.start_window_counts(spark, _envelope_stream(spark, source_dir), folder + "/counts",
@@ -373,6 +414,7 @@ def alert_counts_by_window(spark, source_dir):
 
 
 def stream_dedup_records(spark, source_dir):
+    """Ingest that drops redelivered messages."""
     folder = new_run_folder(spark, "dedup")
     stateful.use_rocksdb_state(spark)
     q = stateful.start_dedup_ingest(_envelope_stream(spark, source_dir), folder + "/records",
@@ -382,6 +424,7 @@ def stream_dedup_records(spark, source_dir):
 
 
 def stream_indicator_latest(spark, source_dir):
+    """Latest state per external indicator id, merged each micro-batch."""
     folder = new_run_folder(spark, "indicators")
     stateful.use_rocksdb_state(spark)
     q = stateful.start_indicator_latest(spark, _envelope_stream(spark, source_dir), folder + "/indicators",
@@ -391,50 +434,62 @@ def stream_indicator_latest(spark, source_dir):
 
 
 def distinct_record_types(spark, source_dir):
+    """Record types and their record counts."""
     return alerts.distinct_record_types(alert_records(spark, source_dir))
 
 
 def tactics_per_day(spark, source_dir):
+    """Attack tactics per day; techniques per tenant with shares."""
     return alerts.tactics_per_day(alert_records(spark, source_dir))
 
 
 def technique_counts_by_tenant(spark, source_dir):
+    """Attack tactics per day; techniques per tenant with shares."""
     return alerts.technique_counts_by_tenant(alert_records(spark, source_dir))
 
 
 def alert_daily_by_tenant(spark, source_dir):
+    """Daily records and envelopes per tenant and type."""
     return alerts.daily_by_tenant(alert_records(spark, source_dir))
 
 
 def alert_owner_workload(spark, source_dir):
+    """Open incidents and alerts per analyst."""
     return alerts.owner_workload(alert_records(spark, source_dir))
 
 
 def late_alert_records(spark, source_dir):
+    """Records that arrived more than an hour after they were generated."""
     return alerts.late_records(alert_records(spark, source_dir))
 
 
 def replayed_envelopes(spark, source_dir):
+    """Messages delivered more than once and whether the copies are identical."""
     return alerts.replayed_envelopes(_read(spark, source_dir, "hub_envelopes"))
 
 
 def envelope_source_counts(spark, source_dir):
+    """Messages, records, rejects and bytes per data source."""
     return alerts.envelope_source_counts(_read(spark, source_dir, "hub_envelopes"))
 
 
 def approx_confidence_quantiles(spark, source_dir):
+    """Approximate median and 90th percentile of indicator confidence per threat type."""
     return alerts.confidence_quantiles(alert_records(spark, source_dir))
 
 
 def ioc_hits_in_alerts(spark, source_dir):
+    """Records whose IP, domain, hash or URL is an active indicator of that kind."""
     return alerts.ioc_hits(alert_records(spark, source_dir, with_index=True), _active(spark, source_dir))
 
 
 def stream_ips_without_indicator(spark, source_dir):
+    """Stream source IPs that no active indicator lists."""
     return alerts.ips_without_indicator(alert_records(spark, source_dir), _active(spark, source_dir))
 
 
 def ip_activity_profile(spark, source_dir):
+    """Per IP: syslog lines, alert records and indicator events, for IPs in two sources or more."""
     return alerts.ip_activity_profile(
         syslog_table(spark, source_dir), alert_records(spark, source_dir), attributes_table(spark, source_dir)
     )
@@ -448,6 +503,7 @@ def indicator_sightings(spark, source_dir):
 
 
 def alert_indicator_asof(spark, source_dir):
+    """Per alert, the latest matching indicator version known at its time."""
     ev = usable_events(spark, source_dir)
     versions = ev.select("fetch_id", "fetched_at", F.explode("e.Attribute").alias("a")).select(
         "fetch_id", "fetched_at", F.col("a.id").alias("attribute_id"), F.col("a.event_id").alias("event_id"),
@@ -457,6 +513,7 @@ def alert_indicator_asof(spark, source_dir):
 
 
 def serialize_alert_rows(spark, source_dir):
+    """Every value JSON-safe by type."""
     from lakewarden.streaming.records import explode_records
 
     return sql.serialize_rows(explode_records(_read(spark, source_dir, "hub_envelopes")))
@@ -481,8 +538,10 @@ def sql_over_lake(spark, source_dir, query: str | None = None):
 
 
 def scan_by_extension(spark, source_dir):
+    """Reader format and compression of every landed file from its suffix."""
     return landing.landed_formats(_read(spark, source_dir, "landed_files"))
 
 
 def landed_volume_by_format(spark, source_dir):
+    """Files, bytes and empty files per day and reader format."""
     return landing.landed_volume_by_format(_read(spark, source_dir, "landed_files"))
