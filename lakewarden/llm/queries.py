@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.llm import packing, quality, sharding, url_rules, warc
+from lakewarden.llm import decontamination, packing, quality, sharding, toxicity, url_rules, warc
 from lakewarden.session import new_run_folder, source_path
 
 URL_RULES = [
@@ -64,3 +64,22 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality.passes(1)).alias("base_failed"), quality.passes(2).alias("kept"), "failures",
     )
+
+
+def _held_out(id_col: str = "doc_id"):
+    """Documents whose labels no model may learn from."""
+    return F.pmod(F.crc32(F.encode(F.col(id_col).cast("string"), "UTF-8")), F.lit(3)) == 1
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity with models learnt from labels that are not held out."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels").where(~_held_out()))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark passage found in a document, with its place and number of edits."""
+    return decontamination.find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
