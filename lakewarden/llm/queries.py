@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.llm import decontamination, packing, quality, sharding, toxicity, url_rules, warc
+from lakewarden.llm.personal_data import find_personal_data
 from lakewarden.session import new_run_folder, source_path
 
 URL_RULES = [
@@ -83,3 +84,14 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark passage found in a document, with its place and number of edits."""
     return decontamination.find_benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts and places by form, and identifiers found by context."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    line = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, ("email", "ip", "card", "phone")),
+        F.sha2(line(F.col("base")), 256).alias("base_sha256"), line(F.col("spans")).alias("spans"),
+    )
