@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakewarden.llm import decontamination, packing, quality, sharding, toxicity, url_rules, warc
+from lakewarden.llm.near_duplicates import near_duplicates
 from lakewarden.llm.personal_data import find_personal_data
 from lakewarden.session import new_run_folder, source_path
 
@@ -95,3 +96,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *map(count, ("email", "ip", "card", "phone")),
         F.sha2(line(F.col("base")), 256).alias("base_sha256"), line(F.col("spans")).alias("spans"),
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's class of near duplicates and its number of links."""
+    return near_duplicates(_table(spark, folder, "documents"))
