@@ -1,65 +1,67 @@
-"""Connected components of events linked through shared indicator values.
+"""Connected components, and clusters of events linked through shared indicator values.
 
-Instead of materialising every pair of events that share a value (quadratic in
-the events of a popular value), the graph is kept bipartite: event -> value
-edges.  Each round, every value takes the least label of its events and every
-event the least label of its values; rounds repeat until no label changes.
-Both steps are grouped aggregations with map-side combining, so a value shared
-by a third of all events is reduced per partition before any shuffle.
+Nodes that share a hub, such as events that carry the same indicator value, are
+joined to the least node of that hub instead of to each other, so a popular hub
+adds one edge per node and not one per pair.
 
-The edges are written once, and each round's labels are written as a table in
-the run's folder under ``spark.checkpoint.dir``: every round then starts from
-stored data (no growing lineage, no re-parsing of the source), and a lost
-executor costs at most the current round.  Earlier rounds' folders, made by
-this run, are removed as it goes.
+Components come from alternating two steps that both point nodes to smaller
+ones: each node's larger neighbours move to its least neighbour, then each
+node's smaller neighbours do.  Distances shrink by a factor per round, so the
+number of rounds follows the logarithm of the longest chain.  Each round's edges
+are written as a table in the run's folder under ``spark.checkpoint.dir``: plans
+stay short and a lost executor costs at most one round.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.session import new_run_folder, remove_own_folder
 
 
-def min_label_components(
-    nodes: DataFrame,
-    edges: DataFrame,
-    node: str = "id",
-    via: tuple[str, ...] = ("type", "value"),
-    max_rounds: int = 100,
-    folder: str | None = None,
-) -> DataFrame:
-    """(node, label): label is the least node id (as text) of the node's component."""
-    spark = nodes.sparkSession
-    folder = folder or new_run_folder(spark, "components")
-    via = list(via)
-    edges.select(F.col(node).alias("n"), *via).distinct().write.parquet(f"{folder}/edges")
-    e = spark.read.parquet(f"{folder}/edges")
-    start = nodes.select(F.col(node).alias("n")).where(F.col("n").isNotNull()).distinct()
-    start.withColumn("label", F.col("n")).write.parquet(f"{folder}/round=0")
-    labels = spark.read.parquet(f"{folder}/round=0")
-    for r in range(1, max_rounds + 1):
-        per_value = e.join(labels, "n").groupBy(*via).agg(F.min("label").alias("vlabel"))
-        per_node = e.join(per_value, via).groupBy("n").agg(F.min("vlabel").alias("cand"))
-        step = labels.join(per_node, "n", "left").select(
-            "n",
-            F.least("label", F.coalesce("cand", "label")).alias("label"),
-            F.coalesce(F.col("cand") < F.col("label"), F.lit(False)).alias("changed"),
+def hub_edges(members: DataFrame, node: str, hub: Sequence[str]) -> DataFrame:
+    """(hi, lo) edges from every node of a hub to the hub's least node; rows with a NULL are left out."""
+    members = members.select(F.col(node).alias("hi"), *hub).dropna()
+    least = members.groupBy(*hub).agg(F.min("hi").alias("lo"), F.max("hi").alias("most")).where("lo < most").drop("most")
+    return members.join(least, list(hub)).where("hi > lo").select("hi", "lo").distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, root) for every node of ``edges`` (hi, lo); root is the component's least node."""
+    spark = edges.sparkSession
+    folder, turn, before = new_run_folder(spark, "components"), 0, None
+    edges.where("hi <> lo").select(F.greatest("hi", "lo").alias("hi"), F.least("hi", "lo").alias("lo")).distinct().write.parquet(
+        f"{folder}/round-0"
+    )
+    while True:
+        stored = spark.read.parquet(f"{folder}/round-{turn}")
+        state = stored.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("hi", "lo"))).first()
+        if state == before:
+            break
+        before = state
+        least = (
+            stored.select("hi", "lo").unionByName(stored.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+            .groupBy(F.col("hi").alias("via")).agg(F.least(F.min("lo"), F.col("via")).alias("root"))
         )
-        step.write.parquet(f"{folder}/round={r}")
-        remove_own_folder(spark, f"{folder}/round={r - 1}")
-        stored = spark.read.parquet(f"{folder}/round={r}")
-        labels = stored.select("n", "label")
-        if stored.where("changed").limit(1).count() == 0:
-            return labels.withColumnRenamed("n", node)
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        up = stored.join(least, stored["lo"] == least["via"]).select("hi", F.col("root").alias("lo")).distinct()
+        roots = up.groupBy("hi").agg(F.min("lo").alias("root"))
+        down = up.join(roots, "hi").where("lo > root").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
+        down.unionByName(roots.select("hi", F.col("root").alias("lo"))).distinct().write.parquet(f"{folder}/round-{turn + 1}")
+        if turn:
+            remove_own_folder(spark, f"{folder}/round-{turn - 1}")
+        turn += 1
+    found = stored.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
+    return found.unionByName(found.select(F.col("root").alias("node"), "root").distinct())
 
 
 def event_clusters(events: DataFrame, edges: DataFrame) -> DataFrame:
     """One row per event id: cluster_id (least event id in its component) and cluster_size."""
-    labels = min_label_components(events, edges)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        F.col("id").alias("event_id"), F.col("label").alias("cluster_id"), "cluster_size"
+    roots = connected_components(hub_edges(edges, "id", ["type", "value"]))
+    labels = events.select("id").where("id IS NOT NULL").distinct().join(roots, F.col("id") == F.col("node"), "left").select(
+        F.col("id").alias("event_id"), F.coalesce("root", "id").alias("cluster_id")
     )
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("event_id", "cluster_id", "cluster_size")
