@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from lakewarden.llm import decontamination, packing, quality, sharding, toxicity, url_rules, warc
 from lakewarden.llm.near_duplicates import near_duplicates
 from lakewarden.llm.personal_data import find_personal_data
+from lakewarden.llm.repeated_text import remove_repeated_text
 from lakewarden.session import new_run_folder, source_path
 
 URL_RULES = [
@@ -68,7 +69,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _held_out(id_col: str = "doc_id"):
+def held_out(id_col: str = "doc_id"):
     """Documents whose labels no model may learn from."""
     return F.pmod(F.crc32(F.encode(F.col(id_col).cast("string"), "UTF-8")), F.lit(3)) == 1
 
@@ -76,9 +77,9 @@ def _held_out(id_col: str = "doc_id"):
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity with models learnt from labels that are not held out."""
     docs = _table(spark, folder, "documents")
-    model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels").where(~_held_out()))
+    model = toxicity.fit_toxicity(docs, _table(spark, folder, "labels").where(~held_out()))
     return toxicity.score_toxicity(docs, model).select(
-        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
 
 
@@ -101,3 +102,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's class of near duplicates and its number of links."""
     return near_duplicates(_table(spark, folder, "documents"))
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document when passages of 100 bytes that occur earlier are removed."""
+    return remove_repeated_text(_table(spark, folder, "documents"), keep_text=False)
