@@ -66,8 +66,11 @@ def ranks(data: np.ndarray, length: int) -> np.ndarray:
         size *= 2
 
 
-def anchored_stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Seed rank, first start, last start and anchor of each run of strings with one anchor."""
+def anchored_stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Seed rank, first start and last start of each run of strings with one anchor.
+
+    Seed ranks have 48 bits: two seeds with one rank cost a comparison, not a wrong result.
+    """
     parts = []
     for low in range(0, len(data) - LENGTH + 1, PIECE):
         piece = data[low : low + PIECE + LENGTH - 1]
@@ -84,25 +87,21 @@ def anchored_stretches(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.nda
         first = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
         last = np.concatenate([first[1:], [len(anchor)]]) - 1
         at = anchor[first]
-        parts.append((seeds[at].view(np.int64), first + low, last + low, at + low))
+        parts.append(((seeds[at] >> np.uint64(16)).view(np.int64), first + low, last + low))
     return tuple(np.concatenate(c) for c in zip(*parts))
 
 
 def _seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct seeds, and whether the text holds the seed at several anchors."""
+    """Each text's seeds: once, or twice if the text holds the seed at several anchors."""
     for batch in batches:
-        seeds, times, rows = [], [], []
-        for i, text in enumerate(batch.column(2)):
+        seeds, rows = [], []
+        for i, text in enumerate(batch.column(1)):
             found, many = np.unique(anchored_stretches(np.frombuffer(text.as_buffer(), np.uint8))[0], return_counts=True)
-            seeds.append(found)
-            times.append(np.minimum(many, 2))
-            rows.append(np.full(len(found), i))
+            seeds += [found, found[many > 1]]
+            rows.append(np.full(len(found) + int((many > 1).sum()), i))
         if rows:
-            rows = pa.array(np.concatenate(rows))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(rows), batch.column(1).take(rows), pa.array(np.concatenate(seeds)),
-                 pa.array(np.concatenate(times).astype("int32"))],
-                names=["id", "hash", "seed", "times"],
+                [batch.column(0).take(pa.array(np.concatenate(rows))), pa.array(np.concatenate(seeds))], names=["id", "seed"]
             )
 
 
@@ -111,7 +110,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for i in range(batch.num_rows):
             data = np.frombuffer(batch.column(2)[i].as_buffer(), np.uint8)
-            seed, first, last, _ = anchored_stretches(data)
+            seed, first, last = anchored_stretches(data)
             kept = np.flatnonzero(np.isin(seed, batch.column(3)[i].values.to_numpy()))
             text = data.tobytes()
             parts = [text[a : b + LENGTH] for a, b in zip(first[kept], last[kept])]
@@ -149,10 +148,10 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove the ranges from each text; count bytes and runs removed and digest the rest."""
     for batch in batches:
         removed, runs, kept = [], [], []
-        for text, begins, ends in zip(*(batch.column(c).to_pylist() for c in (2, 3, 4))):
+        for own, text, ranges in zip(*(batch.column(c).to_pylist() for c in (1, 2, 3))):
             rest, at, n, spans = [], 0, 0, 0
             reach = -1
-            for begin, end in sorted(zip(begins, ends)):
+            for begin, end in sorted((r["begin"], r["end"]) for r in ranges if r["hash"] == own):
                 if begin > reach:
                     spans += 1
                     rest.append(text[max(at, 0) : begin])
@@ -183,18 +182,20 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text: str = "t
     sizes = spark.read.parquet(f"{run}/sizes")
     firsts = sizes.groupBy("hash").agg(F.min("id").alias("first_id"))
 
+    # One exchange of the texts: everything after it joins on the id and finds them in place.
     table = f"unique_texts_{uuid.uuid4().hex}"
     buckets = max(16, math.ceil((sizes.agg(F.sum("n_bytes")).first()[0] or 0) / 64_000_000))
-    searched = firsts.where("first_id IS NOT NULL").select(F.col("first_id").alias("id"), "hash")
-    (texts.where(F.octet_length("text") >= LENGTH).join(searched, ["id", "hash"]).dropDuplicates(["id", "hash"])
-     .repartition(buckets, "id").select("id", "hash", "text")
+    searched = firsts.where("first_id IS NOT NULL").select(F.col("first_id").alias("id"), F.col("hash").alias("first_hash"))
+    searched = searched.groupBy("id").agg(F.collect_set("first_hash").alias("hashes"))
+    (texts.where(F.octet_length("text") >= LENGTH).repartition(buckets, "id").join(searched.repartition(buckets, "id"), "id")
+     .where(F.array_contains("hashes", F.col("hash"))).select("id", "hash", "text").dropDuplicates(["id", "hash"])
      .write.option("path", f"{run}/texts").option("compression", "zstd").bucketBy(buckets, "id").saveAsTable(table))
     unique = spark.table(table)
 
-    seeds = unique.mapInArrow(_seeds, "id long, hash long, seed long, times int")
-    shared = seeds.groupBy("seed").agg(F.sum("times").alias("n")).where("n > 1").select("seed")
-    wanted = seeds.join(shared, "seed").groupBy("id", "hash").agg(F.collect_list("seed").alias("seeds"))
-    (unique.join(wanted, ["id", "hash"]).select("id", "hash", "text", "seeds")
+    seeds = unique.select("id", "text").mapInArrow(_seeds, "id long, seed long")
+    shared = seeds.groupBy("seed").count().where("count > 1").select("seed")
+    wanted = seeds.join(shared, "seed", "left_semi").groupBy("id").agg(F.collect_set("seed").alias("seeds"))
+    (unique.join(wanted, "id").select("id", "hash", "text", "seeds")
      .mapInArrow(_stretches, "id long, hash long, seed long, start long, part binary")
      .withColumn("rank", F.xxhash64("part")).write.option("compression", "zstd").parquet(f"{run}/stretches"))
     stretches = spark.read.parquet(f"{run}/stretches")
@@ -206,17 +207,18 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text: str = "t
         .join(earliest.where("n > 1"), ["seed", "rank"]).where(place != F.col("first"))
         .select("id", "hash", F.col("start").alias("begin"), (F.col("start") + F.col("size")).alias("end"))
     )
+    # Strings with one anchor differ, so only seeds with several distinct stretches hold more repeats.
+    rivals = earliest.groupBy("seed").count().where("count > 1").select("seed")
     units = max(1, math.ceil(stretches.count() / 10_000))
+    firsts_of_rivals = earliest.join(rivals, "seed", "left_semi").select("first.*")
     parts = (
-        stretches.join(earliest.select("seed", "rank", "first"), ["seed", "rank"]).where(place == F.col("first"))
-        .select("id", "hash", "start", "part", F.pmod("seed", F.lit(units)).alias("unit"))
+        stretches.join(firsts_of_rivals, ["id", "hash", "start"], "left_semi")
+        .select(F.pmod("seed", F.lit(units)).alias("unit"), "id", "hash", "start", "part")
     )
     partly = parts.groupBy("unit").applyInPandas(_repeated_starts, "id long, hash long, begin long, end long")
-    ranges = copies.unionByName(partly).groupBy("id", "hash").agg(
-        F.collect_list(F.struct("begin", "end")).alias("r")
-    ).select("id", "hash", F.col("r.begin").alias("begins"), F.col("r.end").alias("ends"))
+    ranges = copies.unionByName(partly).groupBy("id").agg(F.collect_list(F.struct("hash", "begin", "end")).alias("ranges"))
     cut = (
-        unique.join(ranges, ["id", "hash"]).select("id", "hash", "text", "begins", "ends")
+        unique.join(ranges, "id").select("id", "hash", "text", "ranges")
         .mapInArrow(_cut, "id long, hash long, n_removed long, n_spans long, kept binary")
         .withColumn("kept_sha256", F.sha2("kept", 256))
     )
