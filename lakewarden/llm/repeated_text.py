@@ -184,7 +184,9 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text: str = "t
 
     # One exchange of the texts: everything after it joins on the id and finds them in place.
     table = f"unique_texts_{uuid.uuid4().hex}"
-    buckets = max(16, math.ceil((sizes.agg(F.sum("n_bytes")).first()[0] or 0) / 64_000_000))
+    # Spark deals a bucketed table out anew if it has fewer buckets than an exchange has partitions.
+    total = sizes.agg(F.sum("n_bytes")).first()[0] or 0
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(total / 64_000_000))
     searched = firsts.where("first_id IS NOT NULL").select(F.col("first_id").alias("id"), F.col("hash").alias("first_hash"))
     searched = searched.groupBy("id").agg(F.collect_set("first_hash").alias("hashes"))
     (texts.where(F.octet_length("text") >= LENGTH).repartition(buckets, "id").join(searched.repartition(buckets, "id"), "id")
