@@ -124,7 +124,7 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _repeated_starts(rows: pd.DataFrame) -> pd.DataFrame:
     """Runs of positions whose next ``LENGTH`` bytes occur earlier among these stretches."""
-    rows = rows.sort_values(["id", "hash", "start"], kind="stable")
+    rows = rows.drop_duplicates(["id", "hash", "start"]).sort_values(["id", "hash", "start"], kind="stable")
     sizes = rows["part"].map(len).to_numpy()
     begins = np.cumsum(sizes) - sizes
     rank = ranks(np.frombuffer(b"".join(rows["part"]), np.uint8), LENGTH)
@@ -190,7 +190,7 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text: str = "t
     searched = firsts.where("first_id IS NOT NULL").select(F.col("first_id").alias("id"), F.col("hash").alias("first_hash"))
     searched = searched.groupBy("id").agg(F.collect_set("first_hash").alias("hashes"))
     (texts.where(F.octet_length("text") >= LENGTH).repartition(buckets, "id").join(searched.repartition(buckets, "id"), "id")
-     .where(F.array_contains("hashes", F.col("hash"))).select("id", "hash", "text").dropDuplicates(["id", "hash"])
+     .where(F.array_contains("hashes", F.col("hash"))).select("id", "hash", "text")
      .write.option("path", f"{run}/texts").option("compression", "zstd").bucketBy(buckets, "id").saveAsTable(table))
     unique = spark.table(table)
 
@@ -226,7 +226,7 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text: str = "t
     )
     (cut if keep_text else cut.drop("kept")).write.parquet(f"{run}/cut")
     spark.sql(f"DROP TABLE {table}")  # the files stay in the run's folder
-    cut = spark.read.parquet(f"{run}/cut")
+    cut = spark.read.parquet(f"{run}/cut").dropDuplicates(["id", "hash"])
 
     rows = texts if keep_text else sizes
     rows = (rows.withColumns({"n_bytes": F.octet_length("text"), "sha": F.sha2("text", 256)}) if keep_text else rows)
