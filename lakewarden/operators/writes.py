@@ -4,9 +4,8 @@ Tables are Parquet folders.  Two rules make the writes safe without a
 transaction log:
 
 * A write that replaces data the same plan reads (upsert, purge, overwrite)
-  first materialises the new contents in a staging folder under the shared
-  checkpoint folder, then replaces the table from that copy.  A failure while
-  computing the new contents therefore leaves the old table untouched.
+  writes the new contents beside the table and then switches folders by
+  renaming.  A failure at any step leaves the old contents in place.
 * A batch is checked against the table's schema before anything is written, so
   a type conflict fails with the table unchanged.
 
@@ -16,6 +15,7 @@ results atomically; this module targets plain Parquet.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +26,14 @@ from lakewarden.functions.times import local_time_to_utc
 from lakewarden.operators.dedupe import dedupe_by_key
 from lakewarden.operators.layout import rebalance
 from lakewarden.operators.merge import SchemaMismatch, upsert
-from lakewarden.session import new_run_folder, remove_own_folder
+from lakewarden.session import hadoop_path, remove_own_folder
 from lakewarden.sources.tables import open_table, table_exists
 
 
+# Tables whose current contents this process wrote as a whole.
+_written: set[str] = set()
+
+
 def check_append_schema(table: T.StructType, batch: T.StructType) -> list[str]:
     """Raise on a column whose type differs; return the batch's new columns."""
     have = {f.name.lower(): f for f in table.fields}
@@ -49,6 +53,7 @@ def check_append_schema(table: T.StructType, batch: T.StructType) -> list[str]:
 def create_table(df: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write a new table; fails if one exists."""
     rebalance(df, partitions).write.mode("errorifexists").parquet(path)
+    _written.add(path)
 
 
 def append_evolve(spark: SparkSession, df: DataFrame, path: str, partitions: int | None = None) -> list[str]:
@@ -65,18 +70,36 @@ def append_evolve(spark: SparkSession, df: DataFrame, path: str, partitions: int
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Replace the table's contents with ``df`` through a staging copy.
+    """Replace the table's contents with ``df``, which may read the table itself.
 
-    ``df`` may read the table itself.  The staging copy is written first; only
-    when it is complete is the table overwritten from it.
+    The new contents are written once, to a hidden folder beside the table, and
+    take the table's place by renaming.  Until then readers see the old contents;
+    a failed switch puts them back.  The old folder is removed if this process
+    wrote it and otherwise stays beside the table as ``.<name>-replaced-<id>``.
     """
-    staging = new_run_folder(spark, "staging")
+    fs, target = hadoop_path(spark, path)
+    run = uuid.uuid4().hex[:12]
+    fresh, old = (f"{target.getParent()}/.{target.getName()}-{kind}-{run}" for kind in ("new", "replaced"))
+    fresh_path, old_path = hadoop_path(spark, fresh)[1], hadoop_path(spark, old)[1]
     try:
-        rebalance(df, partitions).write.parquet(staging)
-        staged = spark.read.parquet(staging)
-        staged.write.mode("overwrite").parquet(path)
-    finally:
-        remove_own_folder(spark, staging)
+        rebalance(df, partitions).write.parquet(fresh)
+        replaced = fs.exists(target)
+        if replaced and not fs.rename(target, old_path):
+            raise OSError(f"cannot move {path} aside")
+        try:
+            if not fs.rename(fresh_path, target):
+                raise OSError(f"cannot put the new contents at {path}")
+        except Exception:
+            if replaced:
+                fs.rename(old_path, target)
+            raise
+    except Exception:
+        remove_own_folder(spark, fresh)
+        raise
+    if replaced and path in _written:
+        remove_own_folder(spark, old)
+    _written.add(path)
+    spark.catalog.refreshByPath(path)
 
 
 def overwrite_table(

@@ -357,7 +357,8 @@ def sql_paginate(spark, source_dir, page: int = 3, page_size: int = 1000):
 
 
 def _envelope_stream(spark, source_dir):
-    return alert_stream.read_envelope_stream(spark, source_dir, file_glob="hub_envelopes.parquet")
+    # A file stream takes a folder or a pattern; the pattern fits the table as one file and as a folder of files.
+    return alert_stream.read_envelope_stream(spark, source_path(source_dir, "hub_envelopes")[:-1] + "[t]")
 
 
 def ingest_alert_stream(spark, source_dir):

@@ -18,7 +18,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakewarden.session import _hadoop_path, new_run_folder, shared_folder, source_path
+from lakewarden.session import hadoop_path, new_run_folder, shared_folder, source_path
 from lakewarden.sources.tables import table_exists
 
 _stored: dict[tuple, str] = {}
@@ -26,7 +26,7 @@ _lock = threading.RLock()
 
 
 def _fingerprint(spark: SparkSession, path: str) -> tuple:
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     if not fs.exists(p):
         return (path, None)
     it = fs.listFiles(p, True)

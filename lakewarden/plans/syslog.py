@@ -69,14 +69,12 @@ def _split_first_delivery(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     used as a literal, so both halves share one plan shape and Spark can reuse
     their shuffles instead of recomputing them.
     """
-    order = F.struct(*[F.col(c) for c in DELIVERY])
-    first = lines.select(F.min(order).alias("m")).first()["m"]
+    # As microseconds: a Python datetime would be ambiguous where clocks are set back.
+    landed = F.unix_micros("delivered_at")
+    first = lines.select(F.min(F.struct(landed.alias("landed"), "source_file")).alias("m")).first()["m"]
     if first is None:
         return lines, lines.limit(0)
-    is_first = F.coalesce(
-        (F.col("delivered_at") == F.lit(first["delivered_at"])) & (F.col("source_file") == F.lit(first["source_file"])),
-        F.lit(False),
-    )
+    is_first = F.coalesce((landed == first["landed"]) & (F.col("source_file") == first["source_file"]), F.lit(False))
     return lines.where(is_first), lines.where(~is_first)
 
 

@@ -298,7 +298,7 @@ def attribute_daily_new(attributes: DataFrame) -> DataFrame:
     """Attributes per UTC day of their own timestamp and category."""
     ts = whole_epoch_seconds(F.col("attribute_timestamp"))
     a = attributes.withColumn("ts", ts).where(F.col("ts").isNotNull())
-    day = F.date_from_unix_date(F.floor(F.col("ts") / F.lit(86400)).cast("int"))
+    day = F.date_from_unix_date(F.floor(F.col("ts") / F.lit(86400)).try_cast("int"))
     return a.groupBy(day.alias("day"), "attribute_category").agg(
         F.count(F.lit(1)).alias("attributes"),
         F.count(F.when(F.col("attribute_to_ids").eqNullSafe(True), 1)).alias("ids_flagged"),

@@ -48,7 +48,8 @@ def source_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def _hadoop_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that system's object."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -56,14 +57,14 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging copies only)."""
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
 
 def count_data_files(spark: SparkSession, path: str) -> int:
     """Number of data files (names not starting with ``_`` or ``.``) under ``path``."""
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     it = fs.listFiles(p, True)
     n = 0
     while it.hasNext():
@@ -74,10 +75,10 @@ def count_data_files(spark: SparkSession, path: str) -> int:
 
 
 def folder_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    fs, p = _hadoop_path(spark, path)
+    fs, p = hadoop_path(spark, path)
     fs.mkdirs(p)

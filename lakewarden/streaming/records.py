@@ -96,9 +96,18 @@ def table_name_for(type_col: Column) -> Column:
 
 
 def parse_body(envelopes: DataFrame) -> DataFrame:
-    """Add ``payload`` (the parsed body) to envelopes; the body may be text or binary."""
+    """Add ``payload`` (the parsed body) to envelopes; the body may be text or binary.
+
+    One element that is no object makes the whole array NULL, so such arrays are
+    parsed again element by element and keep their objects.
+    """
+    body = F.col("body").cast("string")
+    parsed = F.from_json(body, PAYLOAD_SCHEMA)
+    elements = F.from_json(body, "records array<string>")["records"]
+    objects = F.filter(elements, lambda e: F.ltrim(e).startswith("{"))
+    records = F.transform(objects, lambda e: F.from_json(e, RECORD_SCHEMA))
     return envelopes.withColumn(
-        "payload", F.from_json(F.col("body").cast("string"), PAYLOAD_SCHEMA)
+        "payload", F.when(parsed["records"].isNull() & elements.isNotNull(), F.struct(records.alias("records"))).otherwise(parsed)
     )
 
 
