@@ -22,8 +22,3 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out.withColumn("is_empty", F.col("rows") == 0)
-
-
-def distinct_values(df: DataFrame, column: str) -> DataFrame:
-    """The distinct values of one column with their row counts."""
-    return df.groupBy(column).agg(F.count(F.lit(1)).alias("records"))

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.functions.names import name_mapping
 from lakewarden.operators.counts import row_counts
 from lakewarden.operators.dedupe import dedupe_by_key
 from lakewarden.operators.merge import upsert
@@ -206,7 +205,7 @@ def preview_syslog_table(spark, source_dir):
 
 
 def scan_parquet(spark, source_dir):
-    """Read delivered exports of each format into rows."""
+    """The landed syslog lines, read from Parquet."""
     return readers.scan_parquet(spark, source_path(source_dir, "syslog_lines"))
 
 
@@ -230,27 +229,27 @@ def _ingest_events(spark, source_dir) -> dict:
 
 
 def ingest_events(spark, source_dir):
-    """Events, organisations, creators and indicators tables from event responses."""
+    """The events table loaded from event responses."""
     return _ingest_events(spark, source_dir)["events"].select(*threat_intel.EVENT_COLUMNS)
 
 
 def ingest_event_orgs(spark, source_dir):
-    """Events, organisations, creators and indicators tables from event responses."""
+    """The table of owning organisations loaded from event responses."""
     return _ingest_events(spark, source_dir)["orgs"].select(*threat_intel.ORG_COLUMNS)
 
 
 def ingest_event_orgcs(spark, source_dir):
-    """Events, organisations, creators and indicators tables from event responses."""
+    """The table of creating organisations loaded from event responses."""
     return _ingest_events(spark, source_dir)["orgcs"].select(*threat_intel.ORG_COLUMNS)
 
 
 def ingest_event_attributes(spark, source_dir):
-    """Events, organisations, creators and indicators tables from event responses."""
+    """The attributes table loaded from event responses."""
     return _ingest_events(spark, source_dir)["attributes"].select(*threat_intel.ATTRIBUTE_COLUMNS)
 
 
 def parse_feed_lists(spark, source_dir):
-    """One row per listed feed / per response, with validity."""
+    """One row per feed listed by each usable response."""
     return threat_intel.feed_rows(_read(spark, source_dir, "misp_feed_lists"))
 
 
@@ -260,7 +259,7 @@ def feed_list_changes(spark, source_dir):
 
 
 def parse_event_documents(spark, source_dir):
-    """One row per listed feed / per response, with validity."""
+    """One row per event response, with its validity and main fields."""
     return threat_intel.parsed_event_documents(_read(spark, source_dir, "misp_event_docs"))
 
 
@@ -271,12 +270,12 @@ def event_doc_rejects(spark, source_dir):
 
 
 def event_feed_links(spark, source_dir):
-    """Feeds and attributes as listed in each event's latest fetch."""
+    """Feeds listed in each event's latest fetch."""
     return threat_intel.event_feed_links(usable_events(spark, source_dir))
 
 
 def event_attributes_current(spark, source_dir):
-    """Feeds and attributes as listed in each event's latest fetch."""
+    """Attributes listed in each event's latest fetch."""
     return threat_intel.current_attributes(usable_events(spark, source_dir))
 
 
@@ -440,12 +439,12 @@ def distinct_record_types(spark, source_dir):
 
 
 def tactics_per_day(spark, source_dir):
-    """Attack tactics per day; techniques per tenant with shares."""
+    """Attack tactics per day."""
     return alerts.tactics_per_day(alert_records(spark, source_dir))
 
 
 def technique_counts_by_tenant(spark, source_dir):
-    """Attack tactics per day; techniques per tenant with shares."""
+    """Attack techniques per tenant, with their shares."""
     return alerts.technique_counts_by_tenant(alert_records(spark, source_dir))
 
 

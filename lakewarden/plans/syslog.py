@@ -22,6 +22,8 @@ stream); tests check both give the same table.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +40,8 @@ from lakewarden.operators.layout import SYSLOG_WRITE_PARTITIONS, rebalance
 from lakewarden.operators.merge import upsert
 from lakewarden.operators.sequences import previous_time, session_numbers
 from lakewarden.operators.writes import create_table, normalise_batch, replace_table, save_or_merge
-from lakewarden.session import source_path
+from lakewarden.sources.formats import read_by_extension
+from lakewarden.sources.readers import SYSLOG_EXPORT_SCHEMA
 from lakewarden.sources.tables import open_table
 
 KEY = "EventId"
@@ -57,11 +60,6 @@ ERROR_LEVELS = ("emergency", "alert", "critical", "error")
 REDELIVERY_FIELDS = ("Severity_Level", "Syslog_Message", "Rule_ID", "Host_Name", "Host_IP")
 
 
-def read_syslog_lines(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The landed syslog lines (one row per line of every delivered export)."""
-    return spark.read.parquet(source_path(source_dir, "syslog_lines"))
-
-
 def _split_first_delivery(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows of the first delivery, rows of all later ones).
 
@@ -114,6 +112,14 @@ def ingest_syslog(spark: SparkSession, lines: DataFrame, table_path: str) -> Dat
     return open_table(spark, table_path).select(*SYSLOG_TABLE_COLUMNS)
 
 
+def load_landed_files(spark: SparkSession, paths: Iterable[str], table_path: str, schema=SYSLOG_EXPORT_SCHEMA) -> dict:
+    """Load one delivery of landed files, of one or several formats, into the syslog table.
+
+    The suffix of each file picks its reader; ``schema`` names the columns of the files.
+    """
+    return apply_delivery(spark, read_by_extension(spark, paths, schema=schema, options={"xml": {"row_tag": "line"}}), table_path)
+
+
 def apply_delivery(spark: SparkSession, delivery: DataFrame, table_path: str) -> dict:
     """Apply one delivery: create the table, or dedupe by key and upsert."""
     return save_or_merge(

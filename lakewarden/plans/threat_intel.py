@@ -20,9 +20,9 @@ from lakewarden.functions.text import norm, norm_nonempty
 from lakewarden.functions.times import whole_epoch_seconds
 from lakewarden.operators.dedupe import latest_per_key
 from lakewarden.operators.layout import ATTRIBUTE_WRITE_PARTITIONS, FEED_WRITE_PARTITIONS, cached
+from lakewarden.operators.merge import upsert
 from lakewarden.operators.sequences import previous_row
 from lakewarden.operators.writes import create_table, replace_table
-from lakewarden.session import source_path
 from lakewarden.sources.documents import (
     ATTRIBUTE_FIELDS,
     EVENT_SCALARS,
@@ -30,7 +30,7 @@ from lakewarden.sources.documents import (
     parse_event_docs,
     parse_feed_lists,
 )
-from lakewarden.sources.tables import open_table
+from lakewarden.sources.tables import open_table, table_exists
 
 FEED_COLUMNS = ["id", "name", "url", "provider", "source_format", "enabled", "distribution"]
 EVENT_COLUMNS = ["id", "orgc_id", "org_id", "feed_id"] + [n for n, _ in EVENT_SCALARS[3:]]
@@ -42,12 +42,12 @@ ORDER = ["fetched_at", "fetch_id"]
 IP_TYPES = ("ip-src", "ip-dst")
 
 
-def read_feed_lists(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.read.parquet(source_path(source_dir, "misp_feed_lists"))
-
-
-def read_event_docs(spark: SparkSession, source_dir: str) -> DataFrame:
-    return spark.read.parquet(source_path(source_dir, "misp_event_docs"))
+def _load(spark: SparkSession, rows: DataFrame, path: str, key: str, partitions: int | None = None) -> None:
+    """Create the table at ``path``, or merge ``rows`` into what earlier loads left there."""
+    if table_exists(spark, path):
+        replace_table(spark, upsert(open_table(spark, path), rows, [key]), path, partitions)
+    else:
+        create_table(rows, path, partitions)
 
 
 # ------------------------------------------------------------------ feeds
@@ -104,8 +104,11 @@ def feed_list_changes(calls: DataFrame) -> DataFrame:
 
 
 def ingest_feeds(spark: SparkSession, calls: DataFrame, table_path: str) -> DataFrame:
-    """Write the feeds table (4 partitions) and return it."""
-    create_table(feeds_table(calls), table_path, FEED_WRITE_PARTITIONS)
+    """Load feed lists into the feeds table (4 partitions) and return it.
+
+    Later calls of the same service are merged by loading them into the same table.
+    """
+    _load(spark, feeds_table(calls), table_path, "id", FEED_WRITE_PARTITIONS)
     return open_table(spark, table_path)
 
 
@@ -159,15 +162,16 @@ def ingest_events(spark: SparkSession, docs: DataFrame, root: str) -> dict[str,
     """Split event responses into the events, orgs, orgcs and attributes tables under ``root``.
 
     The parsed responses are cached while the four tables are written, each as
-    its own commit; attributes are spread over 4 partitions.
+    its own commit; attributes are spread over 4 partitions.  Tables that earlier
+    loads left under ``root`` are merged into, so loads must come in fetch order.
     """
     paths = {name: f"{root}/{name}" for name in ("events", "orgs", "orgcs", "attributes")}
     events = usable_events(docs)
     with cached(events):
-        create_table(events_table(events), paths["events"])
-        create_table(orgs_table(events, "Org"), paths["orgs"])
-        create_table(orgs_table(events, "Orgc"), paths["orgcs"])
-        create_table(attributes_table(events), paths["attributes"], ATTRIBUTE_WRITE_PARTITIONS)
+        _load(spark, events_table(events), paths["events"], "id")
+        _load(spark, orgs_table(events, "Org"), paths["orgs"], "id")
+        _load(spark, orgs_table(events, "Orgc"), paths["orgcs"], "id")
+        _load(spark, attributes_table(events), paths["attributes"], "attribute_id", ATTRIBUTE_WRITE_PARTITIONS)
     return {name: open_table(spark, p) for name, p in paths.items()}
 
 
@@ -374,25 +378,6 @@ def correlatable(events_tbl: DataFrame, attributes: DataFrame) -> DataFrame:
     return a.join(ok_events, "id", "left_semi").distinct()
 
 
-def event_correlations(events_tbl: DataFrame, attributes: DataFrame, salt_buckets: int = 16) -> DataFrame:
-    """Unordered event pairs sharing correlatable (type, value)s, with the shared count.
-
-    Pairs are generated per shared value by a self-join on (type, value).  A
-    value carried by very many events would make one task build all of its
-    pairs, so the join is salted: one side is split over ``salt_buckets`` by a
-    hash of the event id and the other side replicated, spreading a hot value's
-    pair generation over that many tasks.  The output is the pair list itself,
-    so its size is inherent to the question.
-    """
-    c = correlatable(events_tbl, attributes)
-    left = c.select(F.col("id").alias("event_a"), "type", "value",
-                    F.pmod(F.xxhash64("id"), F.lit(salt_buckets)).alias("salt"))
-    right = c.select(F.col("id").alias("event_b"), "type", "value",
-                     F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))).alias("salt"))
-    pairs = left.join(right, ["type", "value", "salt"]).where(F.col("event_a") < F.col("event_b"))
-    return pairs.groupBy("event_a", "event_b").agg(F.count(F.lit(1)).alias("shared_values"))
-
-
 def purge_deleted(spark: SparkSession, table_path: str) -> DataFrame:
     """Remove attributes flagged deleted from the table at ``table_path`` (rewrites it)."""
     current = open_table(spark, table_path)

@@ -1,18 +1,20 @@
 """Read ``.xlsx`` workbooks in parallel: one workbook per task, decoded on executors.
 
-Spark has no Excel source, so the job lists the workbooks with the
-``binaryFile`` source (tiny partitions, so each task gets one file) and decodes
-each in ``mapInPandas``.  Only the first worksheet is read; its first row is
+Spark has no Excel source, so the job reads the workbooks with the
+``binaryFile`` source, deals them out one to a partition and decodes each in
+``mapInPandas``.  Only the first worksheet is read; its first row is
 the header.  Values leave Python as text and are cast to the caller's schema
 by Spark, so all typing stays JVM-side.
 
 An ``.xlsx`` file is a zip of XML parts; we read the workbook part to find the
-first sheet, the shared-string table, and the sheet's cells.  Legacy binary
+first sheet, the shared-string table, and the sheet's cells.  Cells that a style
+shows as a date hold a day number; they are read as date and time text.  Legacy binary
 ``.xls`` is not supported.
 """
 
 from __future__ import annotations
 
+import datetime
 import io
 import re
 import sys
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,6 +40,10 @@ _NS = {
 }
 _CELL_REF = re.compile(r"^([A-Z]+)(\d+)$")
 _WHOLE_FLOAT = re.compile(r"^(-?\d+)\.0+$")
+# Numbers of the built-in formats that show a date or a time.
+_DATE_FORMATS = {*range(14, 23), *range(45, 48)}
+# What a number format may hold besides its pattern: quoted text, escaped characters, colours and locales.
+_NOT_PATTERN = re.compile(r'"[^"]*"|\\.|\[[^\]]*\]')
 
 
 def _column_index(letters: str) -> int:
@@ -63,6 +69,25 @@ def _first_sheet_path(zf: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
+def _date_styles(zf: zipfile.ZipFile) -> set[str]:
+    """Indexes of the cell styles that show a number as a date or time."""
+    if "xl/styles.xml" not in zf.namelist():
+        return set()
+    styles = ET.fromstring(zf.read("xl/styles.xml"))
+    dates = set(_DATE_FORMATS)
+    for f in styles.iterfind("m:numFmts/m:numFmt", _NS):
+        if re.search("[dmyhs]", _NOT_PATTERN.sub("", f.get("formatCode", "")).lower()):
+            dates.add(int(f.get("numFmtId")))
+    return {str(i) for i, x in enumerate(styles.iterfind("m:cellXfs/m:xf", _NS)) if int(x.get("numFmtId", 0)) in dates}
+
+
+def _first_day(zf: zipfile.ZipFile) -> datetime.datetime:
+    """The day that number 0 stands for in this workbook."""
+    properties = ET.fromstring(zf.read("xl/workbook.xml")).find("m:workbookPr", _NS)
+    from_1904 = properties is not None and properties.get("date1904") in ("1", "true")
+    return datetime.datetime(1904, 1, 1) if from_1904 else datetime.datetime(1899, 12, 30)
+
+
 def decode_first_sheet(content: bytes) -> list[list[str | None]]:
     """Rows of the first worksheet as lists of text (None for empty cells)."""
     zf = zipfile.ZipFile(io.BytesIO(content))
@@ -71,6 +96,7 @@ def decode_first_sheet(content: bytes) -> list[list[str | None]]:
         sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
         shared = [_text_of(si) for si in sst.findall("m:si", _NS)]
     sheet = ET.fromstring(zf.read(_first_sheet_path(zf)))
+    date_styles, first_day = _date_styles(zf), _first_day(zf)
     rows: list[list[str | None]] = []
     for row in sheet.iterfind("m:sheetData/m:row", _NS):
         values: dict[int, str | None] = {}
@@ -91,6 +117,9 @@ def decode_first_sheet(content: bytes) -> list[list[str | None]]:
                     val = None
                 elif kind == "s":
                     val = shared[int(raw)]
+                elif kind == "n" and c.get("s") in date_styles:
+                    # Day numbers are doubles, exact to about a microsecond; stored times have milliseconds.
+                    val = str(first_day + datetime.timedelta(milliseconds=round(float(raw) * 86_400_000)))
                 elif kind == "n":
                     w = _WHOLE_FLOAT.match(raw)
                     val = w.group(1) if w else raw
@@ -134,13 +163,10 @@ def scan_excel(
     if isinstance(schema, str):
         schema = T._parse_datatype_string(schema)
     paths = [paths] if isinstance(paths, str) else list(paths)
-    files = (
-        spark.read.format("binaryFile")
-        .option("maxPartitionBytes", 1)
-        .option("openCostInBytes", 1)
-        .load(paths)
-        .select("content")
-    )
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    # Numbering takes the names alone, without reading a workbook.
+    numbers = files.select("path", (F.row_number().over(Window.orderBy("path")) - 1).alias("number"))
+    files = files.join(numbers, "path").repartitionById(max(1, numbers.count()), F.col("number")).select("content")
     names = [f.name for f in schema.fields]
     text_schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     raw = files.mapInPandas(_decoder(names), text_schema)

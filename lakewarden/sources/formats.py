@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 # Compression suffixes that are looked past.
 COMPRESSIONS = ("gz", "bz2", "xz", "zst", "lz4", "snappy", "deflate")
+# Those that no text reader can decode; it would take the packed bytes for text.
+UNREADABLE_COMPRESSIONS = ("xz",)
 
 # File suffix -> reader format.
 SUFFIX_FORMATS = {
@@ -91,8 +93,8 @@ def group_by_format(paths: Iterable[str]) -> dict[str, list[str]]:
     groups: dict[str, list[str]] = defaultdict(list)
     bad = []
     for p in paths:
-        fmt, _ = detect_format(p)
-        if fmt == UNSUPPORTED:
+        fmt, compression = detect_format(p)
+        if fmt == UNSUPPORTED or (fmt != SKIPPED and compression in UNREADABLE_COMPRESSIONS):
             bad.append(p)
         elif fmt != SKIPPED:
             groups[fmt].append(p)
@@ -102,15 +104,19 @@ def group_by_format(paths: Iterable[str]) -> dict[str, list[str]]:
 
 
 def read_by_extension(
-    spark: SparkSession, paths: Iterable[str], schema=None, **options
+    spark: SparkSession, paths: Iterable[str], schema=None, options: dict[str, dict] | None = None
 ) -> DataFrame:
-    """Read files of one or several formats into one DataFrame (by column name)."""
+    """Read files of one or several formats into one DataFrame (by column name).
+
+    ``options`` holds reader arguments by format, such as ``{"xml": {"row_tag": "line"}}``.
+    """
     from lakewarden.sources import readers
 
     groups = group_by_format(paths)
     if not groups:
         raise UnsupportedFormat("no readable files")
-    frames = [readers.read(spark, fmt, files, schema=schema, **options) for fmt, files in groups.items()]
+    options = options or {}
+    frames = [readers.read(spark, fmt, files, schema=schema, **options.get(fmt, {})) for fmt, files in groups.items()]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)

@@ -34,8 +34,3 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return True
     except AnalysisException:
         return False
-
-
-def table_is_empty(spark: SparkSession, path: str) -> bool:
-    """True when the table has no rows (reads at most one row, not a full count)."""
-    return open_table(spark, path).isEmpty()

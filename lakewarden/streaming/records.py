@@ -30,6 +30,31 @@ ENVELOPE_SCHEMA = T.StructType(
 )
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
 
+
+
+def envelopes_from_broker(messages: DataFrame) -> DataFrame:
+    """Envelopes from the columns of Spark's Kafka source (key, value, partition, offset, timestamp).
+
+    The offset also serves as the sequence number; the message headers, if the
+    source was asked for them, become the properties.
+    """
+    headers = F.lit(None)
+    if "headers" in messages.columns:
+        # Of repeated header names the last one counts.
+        headers = F.aggregate(
+            "headers", F.create_map().cast("map<string,string>"),
+            lambda found, h: F.map_concat(
+                F.map_filter(found, lambda k, _: k != h["key"]), F.create_map(h["key"], h["value"].cast("string"))
+            ),
+        )
+    values = {
+        "body": F.col("value"), "partition": F.col("partition"), "offset": F.col("offset"),
+        "sequenceNumber": F.col("offset"), "enqueuedTime": F.col("timestamp"), "partitionKey": F.col("key"),
+        "properties": headers,
+    }
+    return messages.select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in ENVELOPE_SCHEMA])
+
+
 # Fields of one alert record, in output order.
 RECORD_SCHEMA = T.StructType(
     [

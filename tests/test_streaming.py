@@ -146,3 +146,20 @@ def test_window_counts_and_latest_indicator_update_incrementally(spark, workdir)
     _write(spark, land2, "b.parquet", [_env(2, [_rec(ind, ExternalIndicatorId="i1", t="2024-03-01T00:00:00Z", ThreatType="old")])], 1_700_000_100)
     alert_stream.await_all([stateful.start_indicator_latest(spark, alert_stream.read_envelope_stream(spark, land2), table, ck2, True)])
     assert [(r.ExternalIndicatorId, r.ThreatType) for r in spark.read.parquet(table).collect()] == [("i1", "new")]
+
+
+def test_broker_messages_become_envelopes(spark):
+    from lakewarden.streaming.records import ENVELOPE_SCHEMA, envelopes_from_broker, explode_records
+
+    # A made-up message in the columns of the Kafka source.
+    at = datetime.datetime(2024, 3, 1, tzinfo=datetime.timezone.utc)
+    messages = spark.createDataFrame(
+        [(b"k", b'{"records": [{"Type": "A"}, {"Type": "B"}]}', "t", 3, 41, at, 0, [("h", b"1"), ("h", b"2")])],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int, "
+        "headers array<struct<key string, value binary>>",
+    )
+    envelopes = envelopes_from_broker(messages)
+    assert [(f.name, f.dataType) for f in envelopes.schema] == [(f.name, f.dataType) for f in ENVELOPE_SCHEMA]
+    got = envelopes.first()
+    assert (got.partition, got.offset, got.sequenceNumber, got.partitionKey, got.properties) == ("3", "41", "41", "k", {"h": "2"})
+    assert got.enqueuedTime.timestamp() == at.timestamp() and explode_records(envelopes).count() == 2

@@ -16,6 +16,7 @@ def _event(eid, ts, org="1", attrs=(), feed=None, published=False):
     # Made-up threat-intel event documents for the tests.
     ev = {"id": eid, "org_id": org, "orgc_id": org, "timestamp": ts, "info": f"event {eid}", "published": published,
           "Org": {"id": org, "name": f"org {org}", "uuid": "u", "local": False},
+          "Orgc": {"id": org, "name": f"creator {org}", "uuid": "c", "local": True},
           "Attribute": [dict(a) for a in attrs]}
     if feed is not None:
         ev["Feed"] = feed
@@ -58,6 +59,23 @@ def test_usable_responses_and_tables(spark):
     assert [tuple(r) for r in ti.orgs_table(events).collect()] == [("1", "org 1", "u", False)]
 
 
+def test_loading_in_two_calls_equals_loading_in_one(spark, tmp_path):
+    docs = _docs(spark)
+    once = ti.ingest_events(spark, docs, f"{tmp_path}/once")
+    ti.ingest_events(spark, docs.where("fetch_id = 1"), f"{tmp_path}/twice")
+    twice = ti.ingest_events(spark, docs.where("fetch_id > 1"), f"{tmp_path}/twice")
+    for name in ("events", "orgs", "orgcs", "attributes"):
+        assert rows(twice[name]) == rows(once[name]) != []
+
+    calls = spark.createDataFrame(
+        [(n, _at(n), "feeds", 200, json.dumps([{"Feed": {"id": i, "name": f"{i} at {n}"}} for i in ids])) for n, ids in ((1, "12"), (2, "23"))],
+        "fetch_id long, fetched_at timestamp, request_uri string, status_code int, body string",
+    )
+    ti.ingest_feeds(spark, calls.where("fetch_id = 1"), f"{tmp_path}/feeds")
+    twice = ti.ingest_feeds(spark, calls.where("fetch_id = 2"), f"{tmp_path}/feeds")
+    assert rows(twice) == rows(ti.feeds_table(calls)) and twice.count() == 3
+
+
 def test_rejects_carry_the_first_failing_reason(spark):
     got = {r.fetch_id: r.reason for r in ti.event_doc_rejects(_docs(spark)).collect()}
     assert got == {4: "http_error", 5: "malformed_json", 6: "http_error", 7: "no_event", 8: "empty_body", 9: "no_event"}
