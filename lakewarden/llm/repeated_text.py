@@ -37,7 +37,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakewarden.session import new_run_folder
+from lakewarden.session import new_run_folder, remove_own_folder, shuffles_released
 
 LENGTH, SEED = 100, 32
 #: Positions handled at once in a long text.
@@ -173,6 +173,11 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text: str = "text", keep_text: bool = True) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and, with ``keep_text``, the kept bytes."""
+    with shuffles_released(docs.sparkSession):
+        return _without_repeats(docs, id_col, text, keep_text)
+
+
+def _without_repeats(docs: DataFrame, id_col: str, text: str, keep_text: bool) -> DataFrame:
     spark, run = docs.sparkSession, new_run_folder(docs.sparkSession, "repeated-text")
     texts = docs.select(
         F.col(id_col).cast("long").alias("id"), F.encode(F.coalesce(text, F.lit("")), "UTF-8").alias("text")
@@ -194,10 +199,14 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text: str = "t
      .write.option("path", f"{run}/texts").option("compression", "zstd").bucketBy(buckets, "id").saveAsTable(table))
     unique = spark.table(table)
 
-    seeds = unique.select("id", "text").mapInArrow(_seeds, "id long, seed long")
+    (unique.select("id", "text").mapInArrow(_seeds, "id long, seed long")
+     .write.option("compression", "zstd").parquet(f"{run}/seeds"))
+    seeds = spark.read.parquet(f"{run}/seeds")
     shared = seeds.groupBy("seed").count().where("count > 1").select("seed")
     wanted = seeds.join(shared, "seed", "left_semi").groupBy("id").agg(F.collect_set("seed").alias("seeds"))
-    (unique.join(wanted, "id").select("id", "hash", "text", "seeds")
+    wanted.write.parquet(f"{run}/wanted")
+    remove_own_folder(spark, f"{run}/seeds")
+    (unique.join(spark.read.parquet(f"{run}/wanted"), "id").select("id", "hash", "text", "seeds")
      .mapInArrow(_stretches, "id long, hash long, seed long, start long, part binary")
      .withColumn("rank", F.xxhash64("part")).write.option("compression", "zstd").parquet(f"{run}/stretches"))
     stretches = spark.read.parquet(f"{run}/stretches")
@@ -209,6 +218,8 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text: str = "t
         .join(earliest.where("n > 1"), ["seed", "rank"]).where(place != F.col("first"))
         .select("id", "hash", F.col("start").alias("begin"), (F.col("start") + F.col("size")).alias("end"))
     )
+    # Stored one after the other, so that the exchanges of both are never on disk together.
+    copies.write.parquet(f"{run}/copies")
     # Strings with one anchor differ, so only seeds with several distinct stretches hold more repeats.
     rivals = earliest.groupBy("seed").count().where("count > 1").select("seed")
     units = max(1, math.ceil(stretches.count() / 10_000))
@@ -218,14 +229,17 @@ def remove_repeated_text(docs: DataFrame, id_col: str = "doc_id", text: str = "t
         .select(F.pmod("seed", F.lit(units)).alias("unit"), "id", "hash", "start", "part")
     )
     partly = parts.groupBy("unit").applyInPandas(_repeated_starts, "id long, hash long, begin long, end long")
-    ranges = copies.unionByName(partly).groupBy("id").agg(F.collect_list(F.struct("hash", "begin", "end")).alias("ranges"))
+    partly.write.parquet(f"{run}/parts")
+    ranges = spark.read.parquet(f"{run}/copies", f"{run}/parts").groupBy("id").agg(F.collect_list(F.struct("hash", "begin", "end")).alias("ranges"))
     cut = (
         unique.join(ranges, "id").select("id", "hash", "text", "ranges")
         .mapInArrow(_cut, "id long, hash long, n_removed long, n_spans long, kept binary")
         .withColumn("kept_sha256", F.sha2("kept", 256))
     )
     (cut if keep_text else cut.drop("kept")).write.parquet(f"{run}/cut")
-    spark.sql(f"DROP TABLE {table}")  # the files stay in the run's folder
+    spark.sql(f"DROP TABLE {table}")  # leaves the files
+    for step in ("texts", "wanted", "stretches", "copies", "parts"):
+        remove_own_folder(spark, f"{run}/{step}")
     cut = spark.read.parquet(f"{run}/cut").dropDuplicates(["id", "hash"])
 
     rows = texts if keep_text else sizes
