@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakewarden.session import new_run_folder
+
 DISCOUNT = 0.75
 #: Standard errors by which a word's evidence must exceed zero to count.
 ERRORS = 2.0
@@ -114,10 +116,19 @@ def _count_ngrams(texts: DataFrame, ids: dict[str, int] | None) -> DataFrame:
     )
 
 
-def _most_frequent(counts: DataFrame, least: int, most: int):
-    """The ``most`` most frequent grams seen ``least`` times, as a pandas frame."""
-    total = F.col("toxic") + F.col("ordinary")
-    return counts.where(total >= least).orderBy(total.desc(), "gram").limit(most).toPandas()
+def _most_frequent(counts: DataFrame, least: int, most: int) -> pd.DataFrame:
+    """The most frequent grams seen at least ``least`` times, in the order of the grams.
+
+    Takes as many whole levels of frequency as fit into ``most`` rows, so only these rows reach
+    the driver, and no task sorts.  There are at most as many levels as labelled texts.
+    """
+    spark, folder = counts.sparkSession, new_run_folder(counts.sparkSession, "toxicity")
+    counts.withColumn("total", F.col("toxic") + F.col("ordinary")).where(F.col("total") >= least).write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    levels = stored.groupBy("total").count().toArrow().to_pandas().sort_values("total", ascending=False)
+    fitting = levels["total"][levels["count"].cumsum() <= most].tolist()
+    kept = stored.where(F.col("total") >= fitting[-1]) if fitting else stored.limit(0)
+    return kept.drop("total").toArrow().to_pandas().sort_values("gram", ignore_index=True)
 
 
 def _rates(counts: np.ndarray, texts: float, free: np.ndarray, fallback: np.ndarray) -> np.ndarray:
@@ -174,7 +185,7 @@ def fit_toxicity(
         return ToxicityModel({}, none, none, none, 0.0, -30.0)
     ids = {w: i for i, w in enumerate(words["gram"], 1)}
     n = len(ids) + 1
-    pairs = _most_frequent(_count_ngrams(texts, ids), 3, max_pairs).sort_values("gram")
+    pairs = _most_frequent(_count_ngrams(texts, ids), 3, max_pairs)
     keys = pairs["gram"].to_numpy(np.int64)
     sums = keys % n == 0
     totals, pairs, keys = pairs[sums].set_index(keys[sums] // n), pairs[~sums], keys[~sums]
@@ -202,7 +213,7 @@ def fit_toxicity(
     model = ToxicityModel(ids, word, keys, pair)
     held = (
         _evidence(known.where("held"), "toxic", "text", model)
-        .groupBy("id", F.round("evidence", 3).alias("evidence")).count().toPandas()
+        .groupBy("id", F.round("evidence", 3).alias("evidence")).count().toArrow().to_pandas()
     )
     if held["id"].nunique() == 2:
         model.slope, model.shift = _fit_curve(*(held[c].to_numpy(float) for c in ("evidence", "id", "count")))
