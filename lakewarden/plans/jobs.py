@@ -141,6 +141,16 @@ def redelivered_syslog_changes(spark, source_dir):
     return syslog.redelivered_changes(_read(spark, source_dir, "syslog_lines"))
 
 
+def failed_login_sources(spark, source_dir):
+    """Addresses that failed to log in, and how widely and how fast they tried."""
+    return syslog.failed_login_sources(_read(spark, source_dir, "syslog_lines"))
+
+
+def syslog_message_templates(spark, source_dir):
+    """Message patterns per program, with how common and how new each is."""
+    return syslog.message_templates(_read(spark, source_dir, "syslog_lines"))
+
+
 def delivery_quality(spark, source_dir):
     """Per syslog delivery: size, keys, unparseable times, keys inserted versus updated."""
     return syslog.delivery_quality(_read(spark, source_dir, "syslog_lines"))
@@ -315,6 +325,30 @@ def feed_event_coverage(spark, source_dir):
     return threat_intel.feed_event_coverage(feeds, events_table(spark, source_dir))
 
 
+def feed_overlap(spark, source_dir):
+    """How far each two feeds carry the same indicators."""
+    feeds = threat_intel.feeds_table(_read(spark, source_dir, "misp_feed_lists"))
+    return threat_intel.feed_overlap(feeds, events_table(spark, source_dir), attributes_table(spark, source_dir))
+
+
+def indicator_history(spark, source_dir):
+    """Every state each indicator had and when it held, written as a table."""
+    path = new_run_folder(spark, "history") + "/indicator_history"
+    return threat_intel.write_indicator_history(spark, usable_events(spark, source_dir), path)
+
+
+def ip_blocklist_changes(spark, source_dir):
+    """Addresses to add to and remove from the firewall's blocklist each day."""
+    return threat_intel.blocklist_changes(threat_intel.indicator_history(usable_events(spark, source_dir)))
+
+
+def unflag_own_addresses(spark, source_dir):
+    """Write the attributes table, then clear the detection flag of the organisation's own hosts in it."""
+    path = new_run_folder(spark, "unflag") + "/attributes"
+    create_table(attributes_table(spark, source_dir), path)
+    return threat_intel.unflag_addresses(spark, path, _read(spark, source_dir, "syslog_lines").select("Host_IP"))
+
+
 def org_event_summary(spark, source_dir):
     """Per owning organisation: events, published events, live and IDS attributes."""
     orgs = threat_intel.orgs_table(usable_events(spark, source_dir), "Org")

@@ -56,6 +56,15 @@ SYSLOG_TABLE_COLUMNS = [
 # Severity names that count as error level.
 ERROR_LEVELS = ("emergency", "alert", "critical", "error")
 
+# Messages of a failed login; the groups are the account and the address it was tried from.
+FAILED_LOGINS = (
+    r"^Failed password for (?:invalid user )?([^ ]+) from ([^ ]+) ",
+    r"^An account failed to log on\. Account Name: ([^ ]+) Source Network Address: ([^ ]+) ",
+)
+
+# A word (text between spaces) with a digit in it.
+NUMBERED_WORD = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
+
 # Fields compared between the first and last delivery of a line.
 REDELIVERY_FIELDS = ("Severity_Level", "Syslog_Message", "Rule_ID", "Host_Name", "Host_IP")
 
@@ -328,6 +337,48 @@ def redelivered_changes(lines: DataFrame) -> DataFrame:
     )
 
 
+def current_lines(lines: DataFrame) -> DataFrame:
+    """The latest copy of every keyed line and all lines without a key, with ``TimeGenerated_UTC``."""
+    keyed = dedupe_by_key(lines.where(F.col(KEY).isNotNull()), [KEY], latest=list(DELIVERY))
+    time = local_text_to_instant(F.col("TimeGenerated_Abu_Dhabi_Muscat"), "Asia/Muscat")
+    return keyed.unionByName(lines.where(F.col(KEY).isNull())).withColumn("TimeGenerated_UTC", time)
+
+
+def failed_login_sources(lines: DataFrame, seconds: int = 3600) -> DataFrame:
+    """Per address that failed to log in: failures, accounts and hosts tried, and the most failures within an hour.
+
+    Failures are counted per address and slot of an hour, each slot with the one after it, so an
+    address that sends most of the failures is spread over many tasks.
+    """
+    part = lambda n: F.coalesce(*[F.nullif(F.regexp_extract("Syslog_Message", p, n), F.lit("")) for p in FAILED_LOGINS])
+    failed = current_lines(lines).select(
+        part(2).alias("address"), F.lower(part(1)).alias("account"), host_key(F.col("Host_Name")).alias("host"), "TimeGenerated_UTC"
+    ).where(F.col("address").isNotNull() & F.col("TimeGenerated_UTC").isNotNull())
+    totals = failed.groupBy("address").agg(
+        F.count(F.lit(1)).alias("failures"), F.count_distinct("account").alias("accounts"), F.count_distinct("host").alias("hosts"),
+        F.min("TimeGenerated_UTC").alias("first_time"), F.max("TimeGenerated_UTC").alias("last_time"),
+    )
+    span = seconds * 1_000_000
+    own_slot = F.col("at") - F.pmod(F.col("at"), F.lit(span))
+    times = failed.groupBy("address", F.unix_micros("TimeGenerated_UTC").alias("at")).agg(F.count(F.lit(1)).alias("n"))
+    from_here = Window.partitionBy("address", "slot").orderBy("at").rangeBetween(0, span)
+    peaks = (
+        times.withColumn("slot", F.explode(F.array(own_slot, own_slot - span)))
+        .withColumn("within", F.sum("n").over(from_here)).where(F.col("slot") == own_slot)
+        .groupBy("address").agg(F.max("within").alias("peak_hour"))
+    )
+    return totals.join(peaks, "address")
+
+
+def message_templates(lines: DataFrame) -> DataFrame:
+    """Per program and message pattern (words with digits become ``*``): lines, hosts, first and last time."""
+    template = F.regexp_replace("Syslog_Message", NUMBERED_WORD, "*")
+    return current_lines(lines).where(F.col("Syslog_Message").isNotNull()).groupBy("Program", template.alias("template")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct(host_key(F.col("Host_Name"))).alias("hosts"),
+        F.min("TimeGenerated_UTC").alias("first_seen"), F.max("TimeGenerated_UTC").alias("last_seen"),
+    )
+
+
 def delivery_quality(lines: DataFrame) -> DataFrame:
     """Per delivery: rows, distinct and NULL keys, unparseable times, and keys it inserts or updates.
 

@@ -13,11 +13,11 @@ attributes [attribute_id].  Each is written as its own commit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakewarden.functions.text import norm, norm_nonempty
-from lakewarden.functions.times import whole_epoch_seconds
+from lakewarden.functions.times import utc_date, whole_epoch_seconds
 from lakewarden.operators.dedupe import latest_per_key
 from lakewarden.operators.layout import ATTRIBUTE_WRITE_PARTITIONS, FEED_WRITE_PARTITIONS, cached
 from lakewarden.operators.merge import upsert
@@ -347,6 +347,77 @@ def feed_event_coverage(feeds: DataFrame, events_tbl: DataFrame) -> DataFrame:
     )
 
 
+def feed_overlap(feeds: DataFrame, events_tbl: DataFrame, attributes: DataFrame) -> DataFrame:
+    """Per two stored feeds with common indicators: how many they share, and of how many each.
+
+    Indicators are first counted per set of feeds that carry them, so pairs are formed once per set.
+    """
+    listed = events_tbl.select("id", F.explode(F.array_distinct("feed_id")).alias("feed")).join(
+        feeds.select(F.col("id").alias("feed")), "feed", "left_semi"
+    )
+    indicators = live(attributes).select(
+        F.col("attribute_event_id").alias("id"), "attribute_type", norm_nonempty(F.col("attribute_value")).alias("value")
+    ).where(F.col("value").isNotNull()).distinct()
+    carriers = indicators.join(listed, "id").groupBy("attribute_type", "value").agg(F.sort_array(F.collect_set("feed")).alias("feeds"))
+    sets = carriers.groupBy("feeds").agg(F.count(F.lit(1)).alias("n"))
+    sizes = sets.select(F.explode("feeds").alias("feed"), "n").groupBy("feed").agg(F.sum("n").alias("size"))
+    pairs = (
+        sets.select(F.explode("feeds").alias("feed_a"), "feeds", "n").select("feed_a", F.explode("feeds").alias("feed_b"), "n")
+        .where("feed_a < feed_b").groupBy("feed_a", "feed_b").agg(F.sum("n").alias("shared"))
+    )
+    return (
+        pairs.join(sizes.select(F.col("feed").alias("feed_a"), F.col("size").alias("indicators_a")), "feed_a")
+        .join(sizes.select(F.col("feed").alias("feed_b"), F.col("size").alias("indicators_b")), "feed_b")
+        .select("feed_a", "feed_b", "shared", "indicators_a", "indicators_b",
+                (F.col("shared") / F.least("indicators_a", "indicators_b")).alias("overlap"))
+    )
+
+
+def indicator_history(events: DataFrame) -> DataFrame:
+    """Every state of every indicator, with the fetch times from which and until which it held (NULL: still holds)."""
+    versions = latest_per_key(attribute_rows(events), ["attribute_id", "fetched_at"], ["fetch_id", "pos"])
+    in_time = Window.partitionBy("attribute_id").orderBy("fetched_at")
+    state = F.struct(*ATTRIBUTE_COLUMNS)
+    changed = versions.withColumn("before", F.lag(state).over(in_time)).where(~state.eqNullSafe(F.col("before")))
+    return changed.select(
+        "attribute_id", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(in_time).alias("valid_to"),
+        *[c for c in ATTRIBUTE_COLUMNS if c != "attribute_id"],
+    )
+
+
+def write_indicator_history(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
+    """Write the history table and return it."""
+    create_table(indicator_history(events), path)
+    return open_table(spark, path)
+
+
+def blocklist_changes(history: DataFrame) -> DataFrame:
+    """Addresses to add to and remove from a blocklist per UTC day, from the indicators active at the end of each day.
+
+    A period counts from the day it starts to the day before it ends, so one that starts and ends
+    on the same day cancels out.
+    """
+    periods = active_indicators(history, IP_TYPES).where(F.col("value") != "")
+    step = lambda time, by: F.struct(utc_date(F.col(time)).alias("day"), F.lit(by).alias("step"))
+    steps = periods.select(F.col("value").alias("ip"), F.inline(F.array(step("valid_from", 1), step("valid_to", -1))))
+    daily = steps.where(F.col("day").isNotNull()).groupBy("ip", "day").agg(F.sum("step").alias("step"))
+    held = daily.withColumn("indicators", F.sum("step").over(Window.partitionBy("ip").orderBy("day")))
+    before = F.col("indicators") - F.col("step")
+    change = F.when((before == 0) & (F.col("indicators") > 0), "add").when((before > 0) & (F.col("indicators") == 0), "remove")
+    return held.select("day", "ip", change.alias("change"), "indicators").where(F.col("change").isNotNull())
+
+
+def unflag_addresses(spark: SparkSession, table_path: str, addresses: DataFrame) -> DataFrame:
+    """Clear the detection flag of IP indicators that name one of ``addresses`` (first column), and return the table."""
+    current = open_table(spark, table_path)
+    own = addresses.select(norm_nonempty(F.col(addresses.columns[0])).alias("own")).where(F.col("own").isNotNull()).distinct()
+    named = F.col("attribute_type").isin(*IP_TYPES) & F.col("attribute_to_ids") & F.col("own").isNotNull()
+    flag = F.when(named, F.lit(False)).otherwise(F.col("attribute_to_ids"))
+    updated = current.join(own, norm(F.col("attribute_value")) == F.col("own"), "left").withColumn("attribute_to_ids", flag)
+    replace_table(spark, updated.select(*current.columns), table_path, ATTRIBUTE_WRITE_PARTITIONS)
+    return open_table(spark, table_path)
+
+
 def org_event_summary(events_tbl: DataFrame, orgs: DataFrame, attributes: DataFrame) -> DataFrame:
     """Per owning organisation: events, published events, live and IDS-flagged attributes."""
     per_event = live(attributes).groupBy(F.col("attribute_event_id").alias("id")).agg(
