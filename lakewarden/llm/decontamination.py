@@ -10,7 +10,7 @@ one diagonal.  Documents are searched in that order of cost:
    diagonals, and bands that reach the item's bound are kept.
 3. A banded alignment measures the true number of edits.
 
-ASCII case and the kind of white space do not count as edits.  The benchmark is
+Case, in any script, and the kind of white space do not count as edits.  The benchmark is
 sent to the tasks in blocks of bounded size, with one pass over the documents
 per block.
 
@@ -36,6 +36,23 @@ _FOLD = bytes(32 if c in b"\t\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c f
 _TABLE_BITS = 22
 
 
+def fold(text: str) -> bytes:
+    """The text's bytes without case, and with spaces for other ASCII white space.
+
+    Each character is folded by itself, to any number of bytes.  The letter i is the
+    same with and without its dot, as capitals of both kinds stand for it.
+    """
+    if not text.isascii():
+        text = text.replace("\u0130", "i").replace("\u0131", "i").replace("\u0307", "").casefold()
+    return text.encode().translate(_FOLD)
+
+
+def character_spans(text: str, starts: tuple[int, ...], ends: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The characters of ``text`` that hold the given ranges of its folded bytes."""
+    until = np.cumsum([len(fold(c)) for c in text])
+    return np.searchsorted(until, starts, "right"), np.searchsorted(until, ends) + 1
+
+
 def qgram_codes(data: np.ndarray) -> np.ndarray:
     """A 64-bit code for each substring of ``Q`` bytes."""
     mix = np.uint64(0x9E3779B97F4A7C15)
@@ -72,7 +89,7 @@ class BenchmarkIndex:
     """Q-grams of benchmark items, by length class."""
 
     def __init__(self, items: list[tuple[int, str]], edit_rate: float, min_item_bytes: int):
-        self.items = [(i, t.encode().translate(_FOLD).strip()) for i, t in items if t]
+        self.items = [(i, fold(t).strip()) for i, t in items if t]
         self.items = [x for x in self.items if len(x[1]) >= max(min_item_bytes, 2 * Q)]
         self.edits = [min(int(edit_rate * len(t)), (len(t) - Q) // Q) for _, t in self.items]
         self.bounds = [len(t) - Q + 1 - Q * e for (_, t), e in zip(self.items, self.edits)]
@@ -114,7 +131,7 @@ class BenchmarkIndex:
 
     def search(self, text: str) -> list[tuple[int, int, int, int]]:
         """(item id, start, end, edits) of every benchmark passage in ``text``."""
-        data = text.encode().translate(_FOLD)
+        data = fold(text)
         if len(data) < Q or not self.items:
             return []
         codes = qgram_codes(np.frombuffer(data, np.uint8))
@@ -132,10 +149,11 @@ class BenchmarkIndex:
         out = []
         for n in np.flatnonzero(enough):
             out += self._verify(int(n), np.sort(diagonal[item == n]), data)
-        if not out or data.isascii():
+        if not out or text.isascii():
             return out
-        chars = np.concatenate([[0], np.cumsum((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)])
-        return [(i, int(chars[a]), int(chars[b]), e) for i, a, b, e in out]
+        names, starts, ends, edits = zip(*out)
+        starts, ends = character_spans(text, starts, ends)
+        return list(zip(names, starts.tolist(), ends.tolist(), edits))
 
     def _verify(self, n: int, diagonals: np.ndarray, data: bytes) -> list[tuple[int, int, int, int]]:
         """Align one item in each band of diagonals that holds enough of its q-grams."""

@@ -157,6 +157,19 @@ def test_benchmark_passages_with_edits(spark):
     assert texts[0][exact.start : exact.end].lower() == item
 
 
+def test_benchmark_passages_in_capitals_of_any_script():
+    items = [(1, "où l'été dernier, à la forêt, élève et maître étaient très âgés, près du château"),
+             (2, "straße und größe: die süße maß außen weiß, daß große füße heiß laufen müssen"),
+             (3, "ılık rüzgâr kıyıda ışıldayan kırık kayığı yavaşça salladı, kız ığıl ığıl baktı"),
+             (4, "στο τέλος της ημέρας όλοι οι φίλοι γύρισαν κουρασμένοι στους δρόμους της πόλης")]
+    index = decontamination.BenchmarkIndex(items, 0.05, 40)
+    for name, item in items:
+        for same in (item, item.upper(), item.title()):
+            text = f"İÉß {prose(name, 30)} ẞ {same} ÀÉ"
+            start = text.index(same)
+            assert index.search(text) == [(name, start, start + len(same), 0)]
+
+
 def test_near_duplicates_match_brute_force(spark, docs):
     got = by_id(near_duplicates.near_duplicates(docs, chunk_sets=1))
     assert {i: (r.class_id, r.n_links) for i, r in got.items()} == {
