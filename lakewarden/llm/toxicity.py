@@ -10,8 +10,9 @@ passage, so length does not hide an insult.  A logistic curve fitted on texts
 kept out of the counts turns that into a probability.
 
 The models are learnt from at most ``max_labels`` labelled documents, each
-distinct text once, and hold at most ``max_words`` words and ``max_pairs``
-pairs of words.  These bounds keep what is sent to every task small.
+distinct text once, and know every word and pair that ``LEAST_TEXTS`` of them
+hold, however many these are.  Pairs that tell no more than their second word
+are left out of what is sent to every task, which changes no score.
 
 Defined results: NULL and empty texts have no evidence and get the curve's
 value at zero.  Without labels of both classes every score is 0.
@@ -31,11 +32,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakewarden.session import new_run_folder
-
 DISCOUNT = 0.75
 #: Standard errors by which a word's evidence must exceed zero to count.
 ERRORS = 2.0
+#: Texts that must hold a word or pair before it counts, whatever the number of texts.
+LEAST_TEXTS = 3
 _WORD = re.compile(r"\w+")
 
 
@@ -44,7 +45,8 @@ class ToxicityModel:
     """Evidence for toxicity per word and pair, and the curve to a probability.
 
     ``ids`` maps words to 1, 2, ...; 0 is any other word.  ``pairs`` holds
-    ``previous * len(word) + word`` in order, with the evidence of each pair.
+    ``previous * len(word) + word`` in order, with the evidence of each pair; any other
+    pair has the evidence of its second word.
     """
 
     ids: dict[str, int]
@@ -116,19 +118,9 @@ def _count_ngrams(texts: DataFrame, ids: dict[str, int] | None) -> DataFrame:
     )
 
 
-def _most_frequent(counts: DataFrame, least: int, most: int) -> pd.DataFrame:
-    """The most frequent grams seen at least ``least`` times, in the order of the grams.
-
-    Takes as many whole levels of frequency as fit into ``most`` rows, so only these rows reach
-    the driver, and no task sorts.  There are at most as many levels as labelled texts.
-    """
-    spark, folder = counts.sparkSession, new_run_folder(counts.sparkSession, "toxicity")
-    counts.withColumn("total", F.col("toxic") + F.col("ordinary")).where(F.col("total") >= least).write.parquet(folder)
-    stored = spark.read.parquet(folder)
-    levels = stored.groupBy("total").count().toArrow().to_pandas().sort_values("total", ascending=False)
-    fitting = levels["total"][levels["count"].cumsum() <= most].tolist()
-    kept = stored.where(F.col("total") >= fitting[-1]) if fitting else stored.limit(0)
-    return kept.drop("total").toArrow().to_pandas().sort_values("gram", ignore_index=True)
+def _known(counts: DataFrame) -> pd.DataFrame:
+    """All grams that enough texts hold, in the order of the grams."""
+    return counts.where(F.col("toxic") + F.col("ordinary") >= LEAST_TEXTS).toArrow().to_pandas().sort_values("gram", ignore_index=True)
 
 
 def _rates(counts: np.ndarray, texts: float, free: np.ndarray, fallback: np.ndarray) -> np.ndarray:
@@ -136,10 +128,20 @@ def _rates(counts: np.ndarray, texts: float, free: np.ndarray, fallback: np.ndar
     return np.maximum(counts - DISCOUNT, 0) / texts + free * fallback
 
 
-def _sure(ratio: np.ndarray, *texts: pd.Series) -> np.ndarray:
-    """The part of a log ratio beyond what chance explains, given the numbers of texts it rests on."""
+def _seen(toxic, ordinary, of_toxic, of_ordinary) -> np.ndarray:
+    """Log ratio of the shares of both classes' texts by counts alone, with half a text added to each."""
+    return np.log((np.asarray(toxic) + 0.5) / (np.asarray(of_toxic) + 1)) - np.log((np.asarray(ordinary) + 0.5) / (np.asarray(of_ordinary) + 1))
+
+
+def _sure(ratio: np.ndarray, seen: np.ndarray, *texts: pd.Series) -> np.ndarray:
+    """The part of a log ratio beyond what chance explains, given the numbers of texts it rests on.
+
+    A class that lacks a rare expression may have a tiny probability by its model alone, so the
+    ratio counts only as far as the texts ``seen`` bear it out.
+    """
     error = np.sqrt(sum(1 / (n.to_numpy(float) + 0.5) for n in texts))
-    return np.sign(ratio) * np.maximum(np.abs(ratio) - ERRORS * error, 0)
+    borne_out = np.where(ratio * seen > 0, np.minimum(np.abs(ratio), np.abs(seen)), 0)
+    return np.sign(ratio) * np.maximum(borne_out - ERRORS * error, 0)
 
 
 def _fit_curve(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
@@ -163,8 +165,6 @@ def fit_toxicity(
     id_col: str = "doc_id",
     text: str = "text",
     max_labels: int = 200_000,
-    max_words: int = 100_000,
-    max_pairs: int = 300_000,
 ) -> ToxicityModel:
     """Learn from ``labels`` (the id column and toxic, 0 or 1) and the texts of ``docs``."""
     chosen = (
@@ -178,14 +178,14 @@ def fit_toxicity(
     )
     known = given.join(F.broadcast(once), "__id").withColumn("held", F.pmod(F.xxhash64("text"), F.lit(4)) == 0)
     texts = known.where("NOT held").select("text", "toxic")
-    words = _most_frequent(_count_ngrams(texts, None), 3, max_words)
+    words = _known(_count_ngrams(texts, None))
     none, all_texts = np.array([]), words[words["gram"] == ""]
     words = words[words["gram"] != ""]
     if not words["toxic"].sum() or not words["ordinary"].sum():
         return ToxicityModel({}, none, none, none, 0.0, -30.0)
     ids = {w: i for i, w in enumerate(words["gram"], 1)}
     n = len(ids) + 1
-    pairs = _most_frequent(_count_ngrams(texts, ids), 3, max_pairs)
+    pairs = _known(_count_ngrams(texts, ids))
     keys = pairs["gram"].to_numpy(np.int64)
     sums = keys % n == 0
     totals, pairs, keys = pairs[sums].set_index(keys[sums] // n), pairs[~sums], keys[~sums]
@@ -206,11 +206,13 @@ def fit_toxicity(
     word, pair = log_word[0] - log_word[1], log_pair[0] - log_pair[1]
     # A pair adds to the evidence of its second word, as far as both classes know its first.
     before_totals = totals.iloc[before]
-    pair = _sure(pair - word[after], pairs["toxic"], pairs["ordinary"], before_totals["toxic"], before_totals["ordinary"])
-    word[1:] = _sure(word[1:], words["toxic"], words["ordinary"])
+    seen_word = _seen(words["toxic"], words["ordinary"], all_texts["toxic"].iloc[0], all_texts["ordinary"].iloc[0])
+    counts = pairs["toxic"], pairs["ordinary"], before_totals["toxic"], before_totals["ordinary"]
+    pair = _sure(pair - word[after], _seen(*counts) - seen_word[after - 1], *counts)
+    word[1:] = _sure(word[1:], seen_word, words["toxic"], words["ordinary"])
     word[0] = 0.0
-    pair += word[after]
-    model = ToxicityModel(ids, word, keys, pair)
+    telling = pair != 0
+    model = ToxicityModel(ids, word, keys[telling], (pair + word[after])[telling])
     held = (
         _evidence(known.where("held"), "toxic", "text", model)
         .groupBy("id", F.round("evidence", 3).alias("evidence")).count().toArrow().to_pandas()

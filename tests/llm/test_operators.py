@@ -136,6 +136,15 @@ def test_toxicity_learns_an_insult(spark):
     assert max(r.score for r in toxicity.score_toxicity(table, none).collect()) < 1e-6
 
 
+def test_toxicity_knows_rare_insults_beside_many_words(spark):
+    many = " ".join(f"w{n}" for n in range(110_000))
+    rows = [(i, f"{many} {prose(i, 9)}", 0) for i in range(24)] + [(i, prose(i, 60) + " dolt fool", 1) for i in range(24, 36)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.drop("toxic"), table.select("doc_id", "toxic"))
+    assert {"dolt", "fool", "w0", "w109999"} <= model.ids.keys()
+    assert model.evidence("what a dolt fool") > 0 > model.evidence("w5 w6 w7")
+
+
 def test_quality_ledger_and_ablation(spark, docs):
     ledger = quality.rule_ledger(docs)
     rows = by_id(ledger)
