@@ -40,6 +40,24 @@ LEAST_TEXTS = 3
 _WORD = re.compile(r"\w+")
 
 
+def passage_sums(ids: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sum of ``values`` in every passage of ``size`` words, each word counted where it first occurs in the passage.
+
+    A word repeated over and over is no further evidence.
+    """
+    order = np.argsort(ids, kind="stable")
+    same = ids[order[1:]] == ids[order[:-1]]
+    before = np.full(len(ids), -1)
+    before[order[1:][same]] = order[:-1][same]
+    # A word counts in the passages that start after its previous occurrence, and hold it.
+    at, last = np.arange(len(ids)), len(ids) - size
+    first = np.maximum(before, at - size) + 1
+    counts = first <= last
+    change = np.bincount(first[counts], values[counts], last + 2)
+    change -= np.bincount(np.minimum(at, last)[counts] + 1, values[counts], last + 2)
+    return np.cumsum(change)[:-1]
+
+
 @dataclass
 class ToxicityModel:
     """Evidence for toxicity per word and pair, and the curve to a probability.
@@ -69,14 +87,8 @@ class ToxicityModel:
             at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
             known = self.pairs[at] == keys
             ratio[1:][known] = self.pair[at[known]]
-        again = np.ones(len(ids), bool)
-        again[np.unique(ids, return_index=True)[1]] = False
-        ratio[again] = 0.0  # a word repeated over and over is no further evidence
-        size = self.passage_words
-        if len(ids) <= size:
-            return float(ratio.sum() / max(len(ids), size // 4))
-        sums = np.concatenate([[0.0], np.cumsum(ratio)])
-        return float((sums[size:] - sums[:-size]).max() / size)
+        size = min(len(ids), self.passage_words)
+        return float(passage_sums(ids, ratio, size).max() / max(size, self.passage_words // 4))
 
     def score(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * evidence + self.shift, -30, 30)))

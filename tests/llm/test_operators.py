@@ -145,6 +145,19 @@ def test_toxicity_knows_rare_insults_beside_many_words(spark):
     assert model.evidence("what a dolt fool") > 0 > model.evidence("w5 w6 w7")
 
 
+def test_toxicity_counts_repeats_once_in_each_passage():
+    rnd = np.random.default_rng(0)
+    for n, size in ((1, 1), (7, 7), (40, 7), (60, 50)):
+        ids, values = rnd.integers(0, 9, n), rnd.normal(size=n)
+        want = [sum(values[i] for i in range(s, s + size) if ids[i] not in ids[s:i]) for s in range(n - size + 1)]
+        assert np.allclose(toxicity.passage_sums(ids, values, size), want)
+    insults = ["dolt", "fool", "oaf", "lout"]
+    model = toxicity.ToxicityModel({w: i for i, w in enumerate(insults, 1)}, np.array([0.0, 1, 1, 1, 1]), np.array([]), np.array([]))
+    scattered = " ".join(f"{w} {prose(i, 80)}" for i, w in enumerate(insults))
+    dense = f"{prose(8, 60)} {' '.join(insults)} {prose(9, 60)}"
+    assert model.evidence(f"{scattered} {dense}") == pytest.approx(model.evidence(dense)) == pytest.approx(4 / 50)
+
+
 def test_quality_ledger_and_ablation(spark, docs):
     ledger = quality.rule_ledger(docs)
     rows = by_id(ledger)
