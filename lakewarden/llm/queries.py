@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakewarden.llm import decontamination, packing, quality, sharding, toxicity, url_rules, warc
+from lakewarden.llm import decontamination, mixing, packing, quality, sharding, token_alignment, toxicity, url_rules, warc
 from lakewarden.llm.near_duplicates import near_duplicates
 from lakewarden.llm.personal_data import find_personal_data
 from lakewarden.llm.repeated_text import remove_repeated_text
@@ -107,3 +107,23 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document when passages of 100 bytes that occur earlier are removed."""
     return remove_repeated_text(_table(spark, folder, "documents"), keep_text=False)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's groups of tokens by two tokenizers, and how well the corpus supports their links."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model")]
+    aligned = token_alignment.align_tokens(_table(spark, folder, "documents"), *files)
+    return token_alignment.link_support(aligned, token_alignment.link_counts(aligned)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents to one and a half times their words, the sources weighing 5, 2, 1, 5, 2, 1 and so on."""
+    sized = mixing.sized_documents(_table(spark, folder, "documents"), F.array("source"))
+    sizes = {r.source: r.size for r in sized.groupBy(F.col("sources")[0].alias("source")).agg(F.sum("size").alias("size")).collect()}
+    weights = {s: (5, 2, 1)[n % 3] for n, s in enumerate(sorted(sizes, key=lambda s: (s is None, s)))}
+    targets = mixing.target_words(sizes, weights, share=1.5, most=2)
+    mixed = mixing.mix_sources(sized, {s: round(words) for s, words in targets.items()})
+    wanted = spark.createDataFrame([(s, n, float(targets[s])) for s, n in sizes.items()], "source string, source_size long, target double")
+    return mixed.join(wanted, F.col("sources")[0].eqNullSafe(F.col("source"))).select("doc_id", "size", "source_size", "target", "taken")
