@@ -168,7 +168,8 @@ class Aligner:
 
         With ``skips`` and ``sizes``, only of the tokens that end in so many bytes after the skipped ones.
         """
-        for n, (text, b) in enumerate(zip(texts, self.b.encode(texts, num_threads=1))):
+        for n, text in enumerate(texts):
+            b = self.b.encode(text)
             if b"".join([self.b_bytes[i] for i in b]) != b" " + text.encode():
                 yield None
                 continue
@@ -256,8 +257,9 @@ def align_tokens(
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(*files)
         for batch in batches:
-            found = [f and (START + f).closed for f in aligner.fragments(batch.column(2).to_pylist())]
-            yield _results(*batch.columns[:2], found, schema.names)
+            for part in (batch.slice(at, 100) for at in range(0, batch.num_rows, 100)):
+                found = [f and (START + f).closed for f in aligner.fragments(part.column(2).to_pylist())]
+                yield _results(*part.columns[:2], found, schema.names)
 
     is_long = F.length("text") > range_size
     rows.where(~is_long).mapInArrow(align, schema).write.parquet(path)
