@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakewarden.functions.text import norm, norm_nonempty
-from lakewarden.functions.times import seconds_between, utc_date
+from lakewarden.functions.times import MICROS_PER_HOUR, seconds_between, utc_date
 from lakewarden.operators.asof import asof_latest
+from lakewarden.operators.ranges import sums_in_ranges
+from lakewarden.plans.syslog import ERROR_LEVELS, current_lines, lines_by_address
 from lakewarden.streaming.records import parse_body
 
 # Record field -> indicator types it is matched against.
@@ -103,7 +105,7 @@ def replayed_envelopes(envelopes: DataFrame) -> DataFrame:
 
 def envelope_source_counts(envelopes: DataFrame) -> DataFrame:
     p = parse_body(envelopes)
-    n = F.coalesce(F.greatest(F.size("payload.records"), F.lit(0)), F.lit(0))
+    n = F.coalesce(F.size(F.array_compact("payload.records")), F.lit(0))
     return p.groupBy(F.col("properties")["DataSource"].alias("data_source")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(n).cast("long").alias("records"),
@@ -112,6 +114,26 @@ def envelope_source_counts(envelopes: DataFrame) -> DataFrame:
     )
 
 
+def log_context(records: DataFrame, lines: DataFrame, hours: int = 24) -> DataFrame:
+    """For every alert with a source address, the log lines that carry it in the hours before: how many, errors, first and last.
+
+    ``records`` are indexed alert records; of a message delivered again one copy counts.
+    """
+    alerts = records.where(F.col("table_name").isin(*INCIDENT_TABLES)).dropDuplicates(["partition", "sequenceNumber", "record_index"]).select(
+        "partition", "sequenceNumber", "record_index", "table_name", "TimeGenerated", norm_nonempty(F.col("NetworkSourceIP")).alias("ip"),
+        (F.unix_micros("TimeGenerated") - hours * MICROS_PER_HOUR).alias("low"), F.unix_micros("TimeGenerated").alias("high"),
+    ).where("ip IS NOT NULL AND high IS NOT NULL")
+    is_error = F.coalesce(F.lower(F.trim("Severity_Level")).isin(*ERROR_LEVELS), F.lit(False))
+    by_address = lines_by_address(current_lines(lines)).select(
+        "ip", F.unix_micros("TimeGenerated_UTC").alias("at"), F.lit(1).alias("lines"), is_error.cast("int").alias("error_lines")
+    )
+    found = sums_in_ranges(alerts, by_address, ["ip"], ["lines", "error_lines"])
+    return alerts.join(found, ["ip", "low", "high"]).select(
+        "partition", "sequenceNumber", "record_index", "table_name", "TimeGenerated", "ip", "lines", "error_lines",
+        F.timestamp_micros("first_at").alias("first_line"), F.timestamp_micros("last_at").alias("last_line"),
+    )
+
+
 def confidence_quantiles(records: DataFrame, accuracy: int = 10000) -> DataFrame:
     r = records.where((F.col("table_name") == "ThreatIntelligenceIndicator") & F.col("ConfidenceScore").isNotNull())
     q = F.percentile_approx("ConfidenceScore", [0.5, 0.9], accuracy)

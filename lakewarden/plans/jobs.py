@@ -146,6 +146,11 @@ def failed_login_sources(spark, source_dir):
     return syslog.failed_login_sources(_read(spark, source_dir, "syslog_lines"))
 
 
+def logins_after_failures(spark, source_dir):
+    """Accepted logins that follow several failed ones for the same account or from the same address."""
+    return syslog.logins_after_failures(_read(spark, source_dir, "syslog_lines"))
+
+
 def syslog_message_templates(spark, source_dir):
     """Message patterns per program, with how common and how new each is."""
     return syslog.message_templates(_read(spark, source_dir, "syslog_lines"))
@@ -517,6 +522,11 @@ def ioc_hits_in_alerts(spark, source_dir):
     return alerts.ioc_hits(alert_records(spark, source_dir, with_index=True), _active(spark, source_dir))
 
 
+def alert_log_context(spark, source_dir):
+    """What the logs say about each alert's source address in the day before it."""
+    return alerts.log_context(alert_records(spark, source_dir, with_index=True), _read(spark, source_dir, "syslog_lines"))
+
+
 def stream_ips_without_indicator(spark, source_dir):
     """Stream source IPs that no active indicator lists."""
     return alerts.ips_without_indicator(alert_records(spark, source_dir), _active(spark, source_dir))

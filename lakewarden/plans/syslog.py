@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.functions.text import host_key, ipv4_mentions, norm, text_after
 from lakewarden.functions.times import (
+    MICROS_PER_HOUR,
     is_wall_clock_text,
     local_text_to_instant,
     seconds_between,
@@ -38,11 +39,12 @@ from lakewarden.functions.times import (
 from lakewarden.operators.dedupe import dedupe_by_key
 from lakewarden.operators.layout import SYSLOG_WRITE_PARTITIONS, rebalance
 from lakewarden.operators.merge import upsert
+from lakewarden.operators.ranges import sums_in_ranges
 from lakewarden.operators.sequences import previous_time, session_numbers
 from lakewarden.operators.writes import create_table, normalise_batch, replace_table, save_or_merge
-from lakewarden.sources.formats import read_by_extension
+from lakewarden.sources.formats import read_by_extension, split_readable
 from lakewarden.sources.readers import SYSLOG_EXPORT_SCHEMA
-from lakewarden.sources.tables import open_table
+from lakewarden.sources.tables import open_table, table_exists
 
 KEY = "EventId"
 DELIVERY = ("delivered_at", "source_file")
@@ -62,6 +64,9 @@ FAILED_LOGINS = (
     r"^An account failed to log on\. Account Name: ([^ ]+) Source Network Address: ([^ ]+) ",
 )
 
+# Message of an accepted login; the groups are the account and the address it came from.
+ACCEPTED_LOGIN = r"^Accepted [^ ]+ for ([^ ]+) from ([^ ]+) "
+
 # A word (text between spaces) with a digit in it.
 NUMBERED_WORD = r"(?<![^ ])[^ 0-9]*+[0-9][^ ]*+"
 
@@ -108,12 +113,14 @@ def syslog_table(lines: DataFrame) -> DataFrame:
 def ingest_syslog(spark: SparkSession, lines: DataFrame, table_path: str) -> DataFrame:
     """Load all deliveries into the table at ``table_path`` and return it.
 
-    The first delivery creates the table; all later deliveries, each reduced
-    to one row per key, are merged in one upsert and written through a
-    staging copy.  Rows are spread over 6 partitions before each write.
+    The first delivery creates the table if there is none; all later deliveries,
+    each reduced to one row per key, are merged in one upsert and written through
+    a staging copy.  Rows are spread over 6 partitions before each write.
     """
-    first, later = _split_first_delivery(lines)
-    create_table(normalise_batch(first), table_path, SYSLOG_WRITE_PARTITIONS)
+    later = lines
+    if not table_exists(spark, table_path):
+        first, later = _split_first_delivery(lines)
+        create_table(normalise_batch(first), table_path, SYSLOG_WRITE_PARTITIONS)
     latest, nulls = _later_rows(later)
     target = open_table(spark, table_path)
     merged = upsert(target, normalise_batch(latest), [KEY]).unionByName(normalise_batch(nulls))
@@ -129,6 +136,19 @@ def load_landed_files(spark: SparkSession, paths: Iterable[str], table_path: str
     return apply_delivery(spark, read_by_extension(spark, paths, schema=schema, options={"xml": {"row_tag": "line"}}), table_path)
 
 
+def load_landed_deliveries(spark: SparkSession, paths: Iterable[str], table_path: str, schema=SYSLOG_EXPORT_SCHEMA) -> dict[str, list[str]]:
+    """Load landed files of any formats, each a delivery of its own, into the syslog table.
+
+    The files' rows name their delivery and its time, so files may be given in any order.
+    Returns the paths ``loaded``, and those ``unsupported``, which change nothing.
+    """
+    readable, unsupported = split_readable(paths)
+    if readable:
+        options = {"csv": {"multiline": True}, "xml": {"row_tag": "line"}}
+        ingest_syslog(spark, read_by_extension(spark, readable, schema=schema, options=options), table_path)
+    return {"loaded": readable, "unsupported": unsupported}
+
+
 def apply_delivery(spark: SparkSession, delivery: DataFrame, table_path: str) -> dict:
     """Apply one delivery: create the table, or dedupe by key and upsert."""
     return save_or_merge(
@@ -344,16 +364,21 @@ def current_lines(lines: DataFrame) -> DataFrame:
     return keyed.unionByName(lines.where(F.col(KEY).isNull())).withColumn("TimeGenerated_UTC", time)
 
 
+def failed_logins(current: DataFrame) -> DataFrame:
+    """address, account, host and time of every failed login among ``current_lines``."""
+    part = lambda n: F.coalesce(*[F.nullif(F.regexp_extract("Syslog_Message", p, n), F.lit("")) for p in FAILED_LOGINS])
+    return current.select(
+        part(2).alias("address"), F.lower(part(1)).alias("account"), host_key(F.col("Host_Name")).alias("host"), "TimeGenerated_UTC"
+    ).where(F.col("address").isNotNull() & F.col("TimeGenerated_UTC").isNotNull())
+
+
 def failed_login_sources(lines: DataFrame, seconds: int = 3600) -> DataFrame:
     """Per address that failed to log in: failures, accounts and hosts tried, and the most failures within an hour.
 
     Failures are counted per address and slot of an hour, each slot with the one after it, so an
     address that sends most of the failures is spread over many tasks.
     """
-    part = lambda n: F.coalesce(*[F.nullif(F.regexp_extract("Syslog_Message", p, n), F.lit("")) for p in FAILED_LOGINS])
-    failed = current_lines(lines).select(
-        part(2).alias("address"), F.lower(part(1)).alias("account"), host_key(F.col("Host_Name")).alias("host"), "TimeGenerated_UTC"
-    ).where(F.col("address").isNotNull() & F.col("TimeGenerated_UTC").isNotNull())
+    failed = failed_logins(current_lines(lines))
     totals = failed.groupBy("address").agg(
         F.count(F.lit(1)).alias("failures"), F.count_distinct("account").alias("accounts"), F.count_distinct("host").alias("hosts"),
         F.min("TimeGenerated_UTC").alias("first_time"), F.max("TimeGenerated_UTC").alias("last_time"),
@@ -370,6 +395,29 @@ def failed_login_sources(lines: DataFrame, seconds: int = 3600) -> DataFrame:
     return totals.join(peaks, "address")
 
 
+def logins_after_failures(lines: DataFrame, hours: int = 24, failures: int = 3) -> DataFrame:
+    """Accepted logins that at least so many failed ones preceded, for the same account or from the same address."""
+    current = current_lines(lines)
+    failed = failed_logins(current).withColumns({"at": F.unix_micros("TimeGenerated_UTC"), "n": F.lit(1)})
+    part = lambda n: F.nullif(F.regexp_extract("Syslog_Message", ACCEPTED_LOGIN, n), F.lit(""))
+    accepted = current.select(
+        KEY, "TimeGenerated_UTC", host_key(F.col("Host_Name")).alias("host"), F.lower(part(1)).alias("account"), part(2).alias("address"),
+        (F.unix_micros("TimeGenerated_UTC") - hours * MICROS_PER_HOUR).alias("low"), (F.unix_micros("TimeGenerated_UTC") - 1).alias("high"),
+    ).where("address IS NOT NULL AND low IS NOT NULL")
+    for by in ("account", "address"):
+        found = sums_in_ranges(accepted, failed, [by], ["n"]).select(by, "low", "high", F.col("n").alias(f"{by}_failures"))
+        accepted = accepted.join(found, [by, "low", "high"])
+    return accepted.where(F.greatest("account_failures", "address_failures") >= failures).select(
+        KEY, "TimeGenerated_UTC", "host", "account", "address", "account_failures", "address_failures"
+    )
+
+
+def lines_by_address(current: DataFrame) -> DataFrame:
+    """``current_lines`` once per address they carry, as sender or in the message, in the column ``ip``."""
+    carried = F.array_append(F.coalesce(ipv4_mentions(F.col("Syslog_Message")), F.array().cast("array<string>")), norm(F.col("Host_IP")))
+    return current.withColumn("ip", F.explode(F.array_distinct(carried))).where("ip <> ''")
+
+
 def message_templates(lines: DataFrame) -> DataFrame:
     """Per program and message pattern (words with digits become ``*``): lines, hosts, first and last time."""
     template = F.regexp_replace("Syslog_Message", NUMBERED_WORD, "*")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Fields of a feed in the feed-list response, as stored in the feeds table.
 FEED_FIELDS = "id string, name string, url string, provider string, source_format string, enabled boolean, distribution string"
-FEED_LIST_SCHEMA = f"array<struct<Feed: struct<{FEED_FIELDS.replace(' string', ':string').replace(' boolean', ':boolean')}>>>"
+FEED_ITEM_SCHEMA = f"struct<Feed: struct<{FEED_FIELDS.replace(' string', ':string').replace(' boolean', ':boolean')}>>"
 
 # Organisation object of an event (owner and creator).
 ORG_FIELDS = "id:string, name:string, uuid:string, local:boolean"
@@ -72,6 +72,14 @@ def is_json(body: Column) -> Column:
     return F.coalesce(F.try_parse_json(body).isNotNull(), F.lit(False))
 
 
+def parse_elements(elements: Column, schema) -> Column:
+    """Parse an array of JSON texts one by one; an element that is no object is NULL and keeps its place.
+
+    ``from_json`` gives NULL for a whole array if one element is of another type.
+    """
+    return F.transform(elements, lambda e: F.when(F.ltrim(e).startswith("{"), F.from_json(e, schema)))
+
+
 def parse_event_docs(docs: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body) and ``usable`` to landed event-view responses.
 
@@ -80,6 +88,11 @@ def parse_event_docs(docs: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     parsed = F.from_json(body, EVENT_DOC_SCHEMA)
+    # Lists that are missing, or hold an element that is no object, are read again element by element.
+    elements = F.from_json(body, "Event struct<Feed: array<string>, Attribute: array<string>>")["Event"]
+    for name, fields in (("Feed", EVENT_FEED_FIELDS), ("Attribute", _fields(ATTRIBUTE_FIELDS))):
+        known = parsed["Event"][name]
+        parsed = parsed.withField(f"Event.{name}", F.when(known.isNotNull(), known).otherwise(parse_elements(elements[name], f"struct<{fields}>")))
     usable = (F.col("status_code") == 200) & is_json_object(body) & parsed.getField("Event").getField("id").isNotNull()
     return docs.withColumn("doc", parsed).withColumn("usable", F.coalesce(usable, F.lit(False)))
 
@@ -92,7 +105,7 @@ def parse_feed_lists(calls: DataFrame) -> DataFrame:
     body = F.col("body")
     usable = (F.col("status_code") == 200) & is_json_array(body)
     items = calls.where(usable).select(
-        "fetch_id", "fetched_at", F.explode(F.from_json(body, FEED_LIST_SCHEMA)).alias("item")
+        "fetch_id", "fetched_at", F.explode(parse_elements(F.from_json(body, "array<string>"), FEED_ITEM_SCHEMA)).alias("item")
     )
     feed_cols = [f.split(" ")[0] for f in FEED_FIELDS.split(", ")]
     return items.where(F.col("item.Feed").isNotNull()).select(

@@ -88,18 +88,26 @@ def classify_landed_files(files: DataFrame, path_col: str = "path") -> DataFrame
     return files.withColumn("format", fmt).withColumn("compression", comp)
 
 
-def group_by_format(paths: Iterable[str]) -> dict[str, list[str]]:
-    """Group paths by reader format; raise on unsupported ones, drop skipped ones."""
-    groups: dict[str, list[str]] = defaultdict(list)
-    bad = []
+def split_readable(paths: Iterable[str]) -> tuple[list[str], list[str]]:
+    """(paths with a reader, paths without one); skipped files are in neither list."""
+    readable, unsupported = [], []
     for p in paths:
         fmt, compression = detect_format(p)
         if fmt == UNSUPPORTED or (fmt != SKIPPED and compression in UNREADABLE_COMPRESSIONS):
-            bad.append(p)
+            unsupported.append(p)
         elif fmt != SKIPPED:
-            groups[fmt].append(p)
-    if bad:
-        raise UnsupportedFormat(f"no reader for {bad}")
+            readable.append(p)
+    return readable, unsupported
+
+
+def group_by_format(paths: Iterable[str]) -> dict[str, list[str]]:
+    """Group paths by reader format; raise on unsupported ones, drop skipped ones."""
+    readable, unsupported = split_readable(paths)
+    if unsupported:
+        raise UnsupportedFormat(f"no reader for {unsupported}")
+    groups: dict[str, list[str]] = defaultdict(list)
+    for p in readable:
+        groups[detect_format(p)[0]].append(p)
     return dict(groups)
 
 

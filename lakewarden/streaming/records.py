@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakewarden.sources.documents import parse_elements
+
 # Columns of a stream envelope, in order.
 ENVELOPE_SCHEMA = T.StructType(
     [
@@ -124,13 +126,12 @@ def parse_body(envelopes: DataFrame) -> DataFrame:
     """Add ``payload`` (the parsed body) to envelopes; the body may be text or binary.
 
     One element that is no object makes the whole array NULL, so such arrays are
-    parsed again element by element and keep their objects.
+    parsed again element by element; their objects keep their places.
     """
     body = F.col("body").cast("string")
     parsed = F.from_json(body, PAYLOAD_SCHEMA)
     elements = F.from_json(body, "records array<string>")["records"]
-    objects = F.filter(elements, lambda e: F.ltrim(e).startswith("{"))
-    records = F.transform(objects, lambda e: F.from_json(e, RECORD_SCHEMA))
+    records = parse_elements(elements, RECORD_SCHEMA)
     return envelopes.withColumn(
         "payload", F.when(parsed["records"].isNull() & elements.isNotNull(), F.struct(records.alias("records"))).otherwise(parsed)
     )
@@ -146,7 +147,7 @@ def explode_records(envelopes: DataFrame, with_index: bool = False) -> DataFrame
     exploded = parsed.select(
         *[F.col(f"`{c}`") for c in ENVELOPE_COLUMNS],
         F.posexplode(F.col("payload.records")).alias("record_index", "r"),
-    )
+    ).where(F.col("r").isNotNull())
     cols = [F.col(f"`{c}`") for c in ENVELOPE_COLUMNS] + [F.col(f"r.{c}").alias(c) for c in RECORD_COLUMNS]
     cols.append(table_name_for(F.col("r.Type")).alias("table_name"))
     if with_index:
@@ -162,8 +163,7 @@ def rejected_envelopes(envelopes: DataFrame) -> DataFrame:
     """
     parsed = parse_body(envelopes)
     body = F.col("body").cast("string")
-    n = F.size(F.col("payload.records"))
-    rejected = F.col("payload").isNull() | F.col("payload.records").isNull() | (n <= 0)
+    rejected = ~F.coalesce(F.exists("payload.records", lambda r: r.isNotNull()), F.lit(False))
     reason = F.when(F.try_parse_json(body).isNull(), F.lit("unparseable")).otherwise(F.lit("no_records"))
     return parsed.where(rejected).select(
         "partition", "sequenceNumber", "offset", "enqueuedTime", body.alias("body"), reason.alias("reason")

@@ -163,3 +163,9 @@ def test_broker_messages_become_envelopes(spark):
     got = envelopes.first()
     assert (got.partition, got.offset, got.sequenceNumber, got.partitionKey, got.properties) == ("3", "41", "41", "k", {"h": "2"})
     assert got.enqueuedTime.timestamp() == at.timestamp() and explode_records(envelopes).count() == 2
+
+
+def test_records_keep_their_places_beside_other_elements(spark):
+    env = spark.createDataFrame([_env(1, None, raw='{"records": [{"Type": "A"}, "x", {"Type": "B"}, null]}'), _env(2, None, raw='{"records": ["x"]}')], ENVELOPE_SCHEMA)
+    assert sorted((r.record_index, r.Type) for r in explode_records(env, with_index=True).collect()) == [(0, "A"), (2, "B")]
+    assert [(r.sequenceNumber, r.reason) for r in rejected_envelopes(env).collect()] == [("2", "no_records")]

@@ -48,6 +48,23 @@ def _docs(spark):
     return spark.createDataFrame(data, DOCS)
 
 
+def test_lists_keep_their_objects_beside_other_elements(spark):
+    event = json.loads(_event("10", "1", attrs=[_attr("1", "a")], feed=[{"id": "7"}]))
+    event["Event"]["Attribute"] = ["broken", _attr("1", "a"), None, 5, _attr("2", "b", typ=3)]
+    event["Event"]["Feed"] = [{"id": 7, "event_uuids": ["u"]}, [1]]
+    docs = spark.createDataFrame([(1, _at(1), 10, "events/view/10", 200, json.dumps(event))], DOCS)
+    events = ti.usable_events(docs)
+    assert sorted((r.attribute_id, r.attribute_type) for r in ti.attributes_table(events).collect()) == [("1", "ip-src"), ("2", "3")]
+    assert ti.parsed_event_documents(docs).select("attributes", "feeds").first() == (5, 2)
+    assert ti.events_table(events).first().feed_id == ["7", None]
+    feed = '{"Feed": {"id": 1, "name": "f", "enabled": true}}'
+    calls = spark.createDataFrame(
+        [(1, _at(1), 200, f'[{feed}, "x", {feed.replace("1", "2")}, {{"Tag": 1}}, null]'), (2, _at(2), 200, "{}"), (3, _at(3), 500, f"[{feed}]")],
+        "fetch_id long, fetched_at timestamp, status_code int, body string",
+    )
+    assert sorted((r.fetch_id, r.id, r.enabled) for r in ti.feed_rows(calls).collect()) == [(1, "1", True), (1, "2", True)]
+
+
 def test_usable_responses_and_tables(spark):
     events = ti.usable_events(_docs(spark))
     assert sorted(r.fetch_id for r in events.collect()) == [1, 2, 3]
