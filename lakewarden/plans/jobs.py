@@ -84,6 +84,11 @@ def ingest_syslog(spark: SparkSession, source_dir: str) -> DataFrame:
     return syslog.ingest_syslog(spark, _read(spark, source_dir, "syslog_lines"), path)
 
 
+def merge_touched_parts(spark, source_dir):
+    """Merge each delivery into a table kept in parts, rewriting only those that hold its keys, and log what changed."""
+    return syslog.merge_deliveries(spark, _read(spark, source_dir, "syslog_lines"), new_run_folder(spark, "parts") + "/syslog")
+
+
 def syslog_daily_severity(spark, source_dir):
     """Lines per UTC day and severity after all deliveries are merged."""
     return syslog.daily_severity(syslog_table(spark, source_dir))
@@ -263,6 +268,12 @@ def ingest_event_attributes(spark, source_dir):
     return _ingest_events(spark, source_dir)["attributes"].select(*threat_intel.ATTRIBUTE_COLUMNS)
 
 
+def threat_intel_daily_loads(spark, source_dir):
+    """Merge each day's responses into the tables of the days before, and log what each load inserted and updated."""
+    root = new_run_folder(spark, "daily")
+    return threat_intel.daily_loads(spark, _read(spark, source_dir, "misp_feed_lists"), _read(spark, source_dir, "misp_event_docs"), root)
+
+
 def parse_feed_lists(spark, source_dir):
     """One row per feed listed by each usable response."""
     return threat_intel.feed_rows(_read(spark, source_dir, "misp_feed_lists"))

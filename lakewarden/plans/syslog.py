@@ -23,6 +23,7 @@ stream); tests check both give the same table.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,9 +40,11 @@ from lakewarden.functions.times import (
 from lakewarden.operators.dedupe import dedupe_by_key
 from lakewarden.operators.layout import SYSLOG_WRITE_PARTITIONS, rebalance
 from lakewarden.operators.merge import upsert
+from lakewarden.operators.parts import merge_into_parts
 from lakewarden.operators.ranges import sums_in_ranges
 from lakewarden.operators.sequences import previous_time, session_numbers
 from lakewarden.operators.writes import create_table, normalise_batch, replace_table, save_or_merge
+from lakewarden.session import folder_exists
 from lakewarden.sources.formats import read_by_extension, split_readable
 from lakewarden.sources.readers import SYSLOG_EXPORT_SCHEMA
 from lakewarden.sources.tables import open_table, table_exists
@@ -149,6 +152,21 @@ def load_landed_deliveries(spark: SparkSession, paths: Iterable[str], table_path
     return {"loaded": readable, "unsupported": unsupported}
 
 
+def merge_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, keys_per_part: int = 10_000) -> DataFrame:
+    """Apply every delivery in order to a table kept in parts by key, and log per delivery what changed in which part."""
+    order = lines.groupBy("source_file").agg(F.min(F.unix_micros("delivered_at")).alias("at")).orderBy("at", "source_file")
+    logs = []
+    for delivery in order.collect():
+        rows = lines.where(F.col("source_file") == delivery["source_file"])
+        if folder_exists(spark, table_path):
+            rows = dedupe_by_key(rows, [KEY])
+        batch = normalise_batch(rows).withColumn("part", F.floor(F.col(KEY) / keys_per_part))
+        log = merge_into_parts(spark, batch, table_path, KEY, "part")
+        logs.append(log.select(F.lit(delivery["source_file"]).alias("source_file"), "part", "inserted", "replaced", "rows_after"))
+    nothing = spark.createDataFrame([], "source_file string, part long, inserted long, replaced long, rows_after long")
+    return reduce(DataFrame.unionByName, logs, nothing)
+
+
 def apply_delivery(spark: SparkSession, delivery: DataFrame, table_path: str) -> dict:
     """Apply one delivery: create the table, or dedupe by key and upsert."""
     return save_or_merge(

@@ -13,6 +13,9 @@ attributes [attribute_id].  Each is written as its own commit.
 
 from __future__ import annotations
 
+from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from lakewarden.functions.times import utc_date, whole_epoch_seconds
 from lakewarden.operators.dedupe import latest_per_key
 from lakewarden.operators.layout import ATTRIBUTE_WRITE_PARTITIONS, FEED_WRITE_PARTITIONS, cached
 from lakewarden.operators.merge import upsert
+from lakewarden.operators.parts import merge_into_parts
 from lakewarden.operators.sequences import previous_row
 from lakewarden.operators.writes import create_table, replace_table
 from lakewarden.sources.documents import (
@@ -175,6 +179,40 @@ def ingest_events(spark: SparkSession, docs: DataFrame, root: str) -> dict[str,
     return {name: open_table(spark, p) for name, p in paths.items()}
 
 
+def load_day(spark: SparkSession, calls: DataFrame, docs: DataFrame, root: str, parts: int) -> dict[str, tuple[int, int]]:
+    """Merge one day's responses into the five tables under ``root``; keys inserted and updated per table.
+
+    Tables are kept in parts by a hash of their key, so a day rewrites only what it touches.
+    They do not depend on each other and are merged side by side.
+    """
+    events = usable_events(docs)
+    with cached(events):
+        batches = {
+            "feeds": (feeds_table(calls), "id"), "events": (events_table(events), "id"), "orgs": (orgs_table(events, "Org"), "id"),
+            "orgcs": (orgs_table(events, "Orgc"), "id"), "attributes": (attributes_table(events), "attribute_id"),
+        }
+
+        def merge(name: str) -> tuple[int, int]:
+            batch, key = batches[name]
+            log = merge_into_parts(spark, batch.withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")), f"{root}/{name}", key, "part")
+            return tuple(log.agg(F.coalesce(F.sum("inserted"), F.lit(0)), F.coalesce(F.sum("replaced"), F.lit(0))).first())
+
+        with ThreadPoolExecutor(len(batches)) as pool:
+            return dict(zip(batches, pool.map(merge, batches)))
+
+
+def daily_loads(spark: SparkSession, calls: DataFrame, docs: DataFrame, root: str, parts: int = 4) -> DataFrame:
+    """Load the responses day by day, in order, into new tables under ``root``, and log every load."""
+    day = utc_date(F.col("fetched_at"))
+    days = calls.select(day.alias("day")).union(docs.select(day)).distinct().orderBy("day").collect()
+    log, rows = [], Counter()
+    for (date,) in days:
+        for name, (inserted, updated) in load_day(spark, calls.where(day == date), docs.where(day == date), root, parts).items():
+            rows[name] += inserted
+            log.append((date, name, inserted, updated, rows[name]))
+    return spark.createDataFrame(log, "load_date date, table_name string, inserted long, updated long, rows_after long")
+
+
 def latest_usable_events(events: DataFrame) -> DataFrame:
     """For each event id, its latest usable response (fetched_at, then fetch_id)."""
     keyed = events.select(F.col("e.id").alias("event_id"), "fetch_id", "fetched_at", "e")
