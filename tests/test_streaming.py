@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from lakewarden.session import new_run_folder
 from lakewarden.streaming import alerts as alert_stream
 from lakewarden.streaming import stateful
+from lakewarden.streaming.alerts import await_all, read_envelope_stream, start_alert_ingest
+from lakewarden.streaming.compaction import compact_alert_tables, open_alert_tables, table_files
 from lakewarden.streaming.records import ENVELOPE_SCHEMA, explode_records, rejected_envelopes
 from tests.helpers import rows
 
@@ -169,3 +171,39 @@ def test_records_keep_their_places_beside_other_elements(spark):
     env = spark.createDataFrame([_env(1, None, raw='{"records": [{"Type": "A"}, "x", {"Type": "B"}, null]}'), _env(2, None, raw='{"records": ["x"]}')], ENVELOPE_SCHEMA)
     assert sorted((r.record_index, r.Type) for r in explode_records(env, with_index=True).collect()) == [(0, "A"), (2, "B")]
     assert [(r.sequenceNumber, r.reason) for r in rejected_envelopes(env).collect()] == [("2", "no_records")]
+
+
+def test_compaction_keeps_every_record_while_the_stream_goes_on(spark, workdir):
+    landing, tables = f"{workdir}/landing", f"{workdir}/tables"
+
+    def ingest(envelopes):
+        spark.createDataFrame(envelopes, ENVELOPE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        run = start_alert_ingest(read_envelope_stream(spark, landing), tables, f"{workdir}/_checkpoints", available_now=True)
+        await_all(run.queries)
+
+    state = lambda: rows(open_alert_tables(spark, tables))
+    files = lambda: {r.table_name: r.files for r in table_files(spark, tables).collect()}
+    for seq in range(3):
+        ingest([_env(seq, [_rec("A b"), _rec("x/../y=%"), _rec(None)])])
+    before, reader = state(), open_alert_tables(spark, tables)
+    assert files() == {"A_b": 3, "x/../y=%": 3, "_unknown": 3}
+    compact_alert_tables(spark, tables)
+    assert state() == before == rows(reader)
+    assert files() == {"A_b": 1, "x/../y=%": 1, "_unknown": 1}
+    ingest([_env(7, [_rec("A b"), _rec("new")]), _env(7, [_rec("A b"), _rec("new")])])
+    assert len(state()) == len(before) + 4 and files() == {"A_b": 2, "x/../y=%": 1, "_unknown": 1, "new": 1}
+    compact_alert_tables(spark, tables)
+    assert len(state()) == len(before) + 4 and files() == {"A_b": 1, "x/../y=%": 1, "_unknown": 1, "new": 1}
+
+
+def test_a_failed_compaction_leaves_the_old_state(spark, workdir, monkeypatch):
+    landing, tables = f"{workdir}/landing", f"{workdir}/tables"
+    spark.createDataFrame([_env(1, [_rec("A")])], ENVELOPE_SCHEMA).write.parquet(landing)
+    await_all(start_alert_ingest(read_envelope_stream(spark, landing), tables, f"{workdir}/_checkpoints", available_now=True).queries)
+    before = rows(open_alert_tables(spark, tables))
+    with monkeypatch.context() as m:
+        # The rows are written, but the list of covered files is not.
+        m.setattr(type(spark), "createDataFrame", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            compact_alert_tables(spark, tables)
+    assert rows(open_alert_tables(spark, tables)) == before
