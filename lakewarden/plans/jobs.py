@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from lakewarden.operators.counts import row_counts
 from lakewarden.operators.dedupe import dedupe_by_key
 from lakewarden.operators.merge import upsert
+from lakewarden.operators.pages import page_index, write_pages
 from lakewarden.operators.writes import create_table, overwrite_table, replace_table
-from lakewarden.plans import alerts, landing, sql, syslog, threat_intel
+from lakewarden.plans import alerts, landing, profiles, sql, syslog, threat_intel
 from lakewarden.plans.lake import stored_table
 from lakewarden.session import new_run_folder, source_path
 from lakewarden.sources import readers
@@ -219,6 +220,16 @@ def scan_syslog_table(spark, source_dir):
     return open_table(spark, path).select(*syslog.SYSLOG_TABLE_COLUMNS)
 
 
+def syslog_pages(spark, source_dir):
+    """Store the syslog table in time order as numbered pages, and tell where each begins and ends."""
+    path = new_run_folder(spark, "paged") + "/syslog"
+    write_pages(spark, syslog_table(spark, source_dir), path, ["TimeGenerated_UTC", "EventId"])
+    return page_index(spark.read.parquet(path), ["TimeGenerated_UTC", "EventId"]).select(
+        "page", "lines", F.col("first_TimeGenerated_UTC").alias("first_time"), F.col("first_EventId").alias("first_event_id"),
+        F.col("last_TimeGenerated_UTC").alias("last_time"), F.col("last_EventId").alias("last_event_id"),
+    )
+
+
 def preview_syslog_table(spark, source_dir):
     """First 20 rows of the syslog table, ordered."""
     return syslog.preview(syslog_table(spark, source_dir), 20)
@@ -538,6 +549,18 @@ def alert_log_context(spark, source_dir):
     return alerts.log_context(alert_records(spark, source_dir, with_index=True), _read(spark, source_dir, "syslog_lines"))
 
 
+def alert_field_profile(spark, source_dir):
+    """Fields that alert records carry, with their JSON types and since when, declared or not."""
+    return profiles.field_profile(_read(spark, source_dir, "hub_envelopes"))
+
+
+def threat_type_trend(spark, source_dir):
+    """The past week of each threat type, day by day, from stored daily summaries."""
+    path = new_run_folder(spark, "summaries") + "/threat_types"
+    create_table(profiles.daily_summaries(alert_records(spark, source_dir)), path)
+    return profiles.trailing_trend(open_table(spark, path))
+
+
 def stream_ips_without_indicator(spark, source_dir):
     """Stream source IPs that no active indicator lists."""
     return alerts.ips_without_indicator(alert_records(spark, source_dir), _active(spark, source_dir))

@@ -44,8 +44,8 @@ from lakewarden.operators.parts import merge_into_parts
 from lakewarden.operators.ranges import sums_in_ranges
 from lakewarden.operators.sequences import previous_time, session_numbers
 from lakewarden.operators.writes import create_table, normalise_batch, replace_table, save_or_merge
-from lakewarden.session import folder_exists
-from lakewarden.sources.formats import read_by_extension, split_readable
+from lakewarden.session import folder_exists, new_run_folder
+from lakewarden.sources.formats import read_by_extension, read_with_rejects, split_readable
 from lakewarden.sources.readers import SYSLOG_EXPORT_SCHEMA
 from lakewarden.sources.tables import open_table, table_exists
 
@@ -152,6 +152,21 @@ def load_landed_deliveries(spark: SparkSession, paths: Iterable[str], table_path
     return {"loaded": readable, "unsupported": unsupported}
 
 
+def load_damaged_exports(spark: SparkSession, paths: Iterable[str], table_path: str, rejects_path: str) -> DataFrame:
+    """Load text exports that may hold broken lines: intact lines go to the syslog table, broken ones to a table of their own.
+
+    A line is broken if it lacks columns or holds text where a number or time belongs.
+    Returns the rejects: ``file_name`` and ``raw_line``, the line as it stands there.
+    """
+    parsed = read_with_rejects(spark, paths, SYSLOG_EXPORT_SCHEMA, options={"csv": {"multiline": True}})
+    stored = new_run_folder(spark, "parsed")
+    parsed.write.parquet(stored)
+    parsed = spark.read.parquet(stored)
+    create_table(parsed.where("raw_line IS NOT NULL").select("file_name", "raw_line"), rejects_path)
+    ingest_syslog(spark, parsed.where("raw_line IS NULL").drop("file_name", "raw_line"), table_path)
+    return open_table(spark, rejects_path)
+
+
 def merge_deliveries(spark: SparkSession, lines: DataFrame, table_path: str, keys_per_part: int = 10_000) -> DataFrame:
     """Apply every delivery in order to a table kept in parts by key, and log per delivery what changed in which part."""
     order = lines.groupBy("source_file").agg(F.min(F.unix_micros("delivered_at")).alias("at")).orderBy("at", "source_file")

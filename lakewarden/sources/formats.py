@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,3 +130,19 @@ def read_by_extension(
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
     return out
+
+
+def read_with_rejects(spark: SparkSession, paths: Iterable[str], schema: str, options: dict[str, dict] | None = None) -> DataFrame:
+    """Read CSV and JSON-lines files with ``file_name`` and, for lines that do not fit the schema, ``raw_line``.
+
+    Store the result before selecting from it: Spark tells broken lines only while it reads all columns.
+    """
+    from lakewarden.sources import readers
+
+    options = options or {}
+    frames = [
+        readers.read(spark, fmt, files, schema=f"{schema}, _corrupt_record string", **options.get(fmt, {}))
+        .withColumns({"file_name": F.col("_metadata.file_name"), "raw_line": F.col("_corrupt_record")}).drop("_corrupt_record")
+        for fmt, files in group_by_format(paths).items()
+    ]
+    return reduce(DataFrame.unionByName, frames)
