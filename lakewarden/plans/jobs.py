@@ -18,7 +18,7 @@ from lakewarden.operators.dedupe import dedupe_by_key
 from lakewarden.operators.merge import upsert
 from lakewarden.operators.pages import page_index, write_pages
 from lakewarden.operators.writes import create_table, overwrite_table, replace_table
-from lakewarden.plans import alerts, landing, profiles, sql, syslog, threat_intel
+from lakewarden.plans import alerts, landing, profiles, reach, sql, syslog, threat_intel
 from lakewarden.plans.lake import stored_table
 from lakewarden.session import new_run_folder, source_path
 from lakewarden.sources import readers
@@ -369,6 +369,28 @@ def ip_blocklist_changes(spark, source_dir):
     return threat_intel.blocklist_changes(threat_intel.indicator_history(usable_events(spark, source_dir)))
 
 
+def lines_before_blocklisting(spark, source_dir):
+    """The log traffic that each address had before it was put on the blocklist."""
+    changes = threat_intel.blocklist_changes(threat_intel.indicator_history(usable_events(spark, source_dir)))
+    lines = syslog.lines_by_address(syslog.current_lines(_read(spark, source_dir, "syslog_lines")))
+    return threat_intel.traffic_before_listing(changes, lines)
+
+
+def export_events(spark, source_dir):
+    """The stored threat-intel tables as one JSON document per event, written one per line."""
+    events = usable_events(spark, source_dir)
+    documents = threat_intel.event_documents(
+        events_table(spark, source_dir), threat_intel.orgs_table(events, "Org"), threat_intel.orgs_table(events, "Orgc"), attributes_table(spark, source_dir)
+    )
+    return threat_intel.export_events(spark, documents, new_run_folder(spark, "export") + "/events")
+
+
+def reach_of_flagged_addresses(spark, source_dir):
+    """Addresses that an attacker could have reached from flagged ones, and when first."""
+    links = reach.connections(syslog.current_lines(_read(spark, source_dir, "syslog_lines")))
+    return reach.reached_addresses(links, _active(spark, source_dir, threat_intel.IP_TYPES).where("value <> ''"))
+
+
 def unflag_own_addresses(spark, source_dir):
     """Write the attributes table, then clear the detection flag of the organisation's own hosts in it."""
     path = new_run_folder(spark, "unflag") + "/attributes"

@@ -19,14 +19,15 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakewarden.functions.text import norm, norm_nonempty
-from lakewarden.functions.times import utc_date, whole_epoch_seconds
+from lakewarden.functions.text import host_key, norm, norm_nonempty
+from lakewarden.functions.times import MICROS_PER_DAY, utc_date, whole_epoch_seconds
 from lakewarden.operators.dedupe import latest_per_key
 from lakewarden.operators.layout import ATTRIBUTE_WRITE_PARTITIONS, FEED_WRITE_PARTITIONS, cached
 from lakewarden.operators.merge import upsert
 from lakewarden.operators.parts import merge_into_parts
 from lakewarden.operators.sequences import previous_row
 from lakewarden.operators.writes import create_table, replace_table
+from lakewarden.session import new_run_folder
 from lakewarden.sources.documents import (
     ATTRIBUTE_FIELDS,
     EVENT_SCALARS,
@@ -445,6 +446,49 @@ def blocklist_changes(history: DataFrame) -> DataFrame:
     return held.select("day", "ip", change.alias("change"), "indicators").where(F.col("change").isNotNull())
 
 
+def traffic_before_listing(changes: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per address put on the blocklist, the log lines that carried it before, since it was last taken off.
+
+    ``changes`` are ``blocklist_changes``, in force from the end of their day; ``lines`` are log lines by address.
+    An address changes once a day at most, so its listings fit in one row.
+    """
+    in_force = F.timestamp_micros(F.unix_date(F.date_add("day", 1)).cast("long") * MICROS_PER_DAY)
+    earlier = Window.partitionBy("ip").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    removed = F.max(F.when(F.col("change") == "remove", in_force)).over(earlier)
+    listings = changes.select("ip", "day", "change", in_force.alias("upto"), removed.alias("since")).where("change = 'add'")
+    by_address = listings.groupBy("ip").agg(F.collect_list(F.struct("day", "since", "upto")).alias("listings"))
+    at = F.col("TimeGenerated_UTC")
+    own = F.filter("listings", lambda p: (at < p["upto"]) & F.coalesce(at >= p["since"], F.lit(True)))
+    carried = lines.where(at.isNotNull()).select("ip", "TimeGenerated_UTC", host_key(F.col("Host_Name")).alias("host")).join(by_address, "ip")
+    return carried.select("ip", "TimeGenerated_UTC", "host", F.explode(F.transform(own, lambda p: p["day"])).alias("day")).groupBy("day", "ip").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("host").alias("hosts"), F.min(at).alias("first_line"), F.max(at).alias("last_line")
+    )
+
+
+def event_documents(events_tbl: DataFrame, orgs: DataFrame, orgcs: DataFrame, attributes: DataFrame) -> DataFrame:
+    """The stored tables as one JSON document per event, in the form in which the server sends events."""
+    fields = F.struct(*[F.col(f"attribute_{n}").alias(n) for n, _ in ATTRIBUTE_FIELDS])
+    listed = attributes.groupBy(F.col("attribute_event_id").alias("id")).agg(F.collect_list(fields).alias("Attribute"))
+    org = lambda table, name: table.select(F.col("id").alias(f"{name}_key"), F.struct(*ORG_COLUMNS).alias(name))
+    found = (
+        events_tbl.join(listed, "id", "left")
+        .join(org(orgs, "Org"), F.col("org_id") == F.col("Org_key"), "left").join(org(orgcs, "Orgc"), F.col("orgc_id") == F.col("Orgc_key"), "left")
+        .withColumn("Attribute", F.coalesce("Attribute", F.array().cast(listed.schema["Attribute"].dataType)))
+    )
+    feeds = F.transform("feed_id", lambda f: F.struct(f.alias("id"))).alias("Feed")
+    event = F.struct(*[n for n, _ in EVENT_SCALARS], feeds, "Org", "Orgc", "Attribute").alias("Event")
+    return found.select(F.col("id").alias("event_id"), F.size("Attribute").cast("long").alias("attributes"), F.to_json(F.struct(event)).alias("body"))
+
+
+def export_events(spark: SparkSession, documents: DataFrame, path: str) -> DataFrame:
+    """Write ``event_documents`` as text files under ``path``, one event per line, and return them."""
+    stored = new_run_folder(spark, "documents")
+    documents.write.parquet(stored)
+    documents = spark.read.parquet(stored)
+    documents.select("body").write.text(path)
+    return documents
+
+
 def unflag_addresses(spark: SparkSession, table_path: str, addresses: DataFrame) -> DataFrame:
     """Clear the detection flag of IP indicators that name one of ``addresses`` (first column), and return the table."""
     current = open_table(spark, table_path)
