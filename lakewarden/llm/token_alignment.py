@@ -66,6 +66,10 @@ class Groups(NamedTuple):
 NO_GROUPS = Groups("", np.zeros(4, np.int64), np.empty(0, np.int64), np.empty(0, np.int64))
 
 
+#: Every id as text with each of the marks that may follow it, as far as ids have been seen.
+_id_texts: list[str] = []
+
+
 def closed_groups(a: np.ndarray, group_a: np.ndarray, b: np.ndarray, group_b: np.ndarray) -> Groups:
     """Groups of tokens, given the number of the group that each is in."""
     if not len(a):
@@ -76,11 +80,13 @@ def closed_groups(a: np.ndarray, group_a: np.ndarray, b: np.ndarray, group_b: np
     first = np.repeat(np.cumsum(size_b)[group_a] - links - np.cumsum(links) + links, links)
     pairs, times = np.unique(np.repeat(a.astype(np.int64) << 32, links) | b[first + np.arange(len(first))], return_counts=True)
     order = np.argsort(np.concatenate([2 * group_a, 2 * group_b + 1]), kind="stable")
-    # Written as one list, in which -1 closes a group's first part and -2 its second.
-    after = np.repeat(np.cumsum(size_a + size_b), 2)
-    after[::2] -= size_b
-    ids = np.insert(np.concatenate([a, b])[order], after, np.tile([-1, -2], len(size_a))).tolist()
-    text = f"{str(ids)[1:-1]}, ".replace(", -1, ", "|").replace(", -2, ", ";").replace(", ", ",")
+    # Three times an id, and 1 or 2 more at the end of a group's first or second part.
+    codes, ends = 3 * np.concatenate([a, b])[order], np.cumsum(size_a + size_b)
+    codes[ends - size_b - 1] += 1
+    codes[ends - 1] += 2
+    for i in range(len(_id_texts) // 3, int(codes.max()) // 3 + 1):
+        _id_texts.extend((f"{i},", f"{i}|", f"{i};"))
+    text = "".join(map(_id_texts.__getitem__, codes.tolist()))
     return Groups(text, np.array([len(a), len(b), len(size_a), len(first)]), pairs, times)
 
 
@@ -111,12 +117,17 @@ _NO_IDS = (np.empty(0, np.int64), np.empty(0, np.int64))
 START = Fragment(_NO_IDS, NO_GROUPS, _NO_IDS)
 
 
-def fragment(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> Fragment:
-    """The fragment of a range's tokens, given where each ends."""
+def fragment(a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray, from_start: bool = False) -> Fragment:
+    """The fragment of a range's tokens, given where each ends and whether the range starts the text."""
     common = np.intersect1d(a_ends, b_ends, assume_unique=True)
     if not len(common):
         return Fragment((a, b), None, _NO_IDS)
     in_a, in_b = np.searchsorted(common, a_ends), np.searchsorted(common, b_ends)
+    if from_start:
+        # No tokens come before the first group, so it is closed too.
+        inner_a, inner_b = in_a < len(common), in_b < len(common)
+        closed = closed_groups(a[inner_a], in_a[inner_a], b[inner_b], in_b[inner_b])
+        return Fragment(_NO_IDS, closed, (a[~inner_a], b[~inner_b]))
     inner_a, inner_b = (in_a > 0) & (in_a < len(common)), (in_b > 0) & (in_b < len(common))
     return Fragment(
         (a[in_a == 0], b[in_b == 0]), closed_groups(a[inner_a], in_a[inner_a] - 1, b[inner_b], in_b[inner_b] - 1),
@@ -170,16 +181,16 @@ class Aligner:
         """
         for n, text in enumerate(texts):
             b = self.b.encode(text)
-            if b"".join([self.b_bytes[i] for i in b]) != b" " + text.encode():
+            if b"".join(map(self.b_bytes.__getitem__, b)) != b" " + text.encode():
                 yield None
                 continue
             tokens = []
-            for ids, token_sizes in ((self.a.encode_ordinary(" " + text), self.a_sizes), (b, self.b_sizes)):
-                ids = np.array(ids, np.int64)
+            for ids, token_sizes in ((self.a.encode_to_numpy(" " + text, disallowed_special=()), self.a_sizes), (b, self.b_sizes)):
+                ids = np.asarray(ids, np.int64)
                 ends = np.cumsum(token_sizes[ids])
                 inside = slice(None) if skips is None else slice(*np.searchsorted(ends, [skips[n], skips[n] + sizes[n]], "right"))
                 tokens += [ids[inside], ends[inside]]
-            yield fragment(*tokens)
+            yield fragment(*tokens, from_start=skips is None)
 
 
 def _result_schema(id_type: T.DataType) -> T.StructType:
@@ -258,7 +269,7 @@ def align_tokens(
         aligner = Aligner(*files)
         for batch in batches:
             for part in (batch.slice(at, 100) for at in range(0, batch.num_rows, 100)):
-                found = [f and (START + f).closed for f in aligner.fragments(part.column(2).to_pylist())]
+                found = [f and f.closed for f in aligner.fragments(part.column(2).to_pylist())]
                 yield _results(*part.columns[:2], found, schema.names)
 
     is_long = F.length("text") > range_size
