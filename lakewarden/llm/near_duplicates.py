@@ -2,14 +2,18 @@
 
 1. A document becomes the set of its word five-grams.  Equal sets are one node
    from here on, so thousands of copies cost one comparison.
-2. Each set gets MinHash values, and every tree of the forest a sequence of
-   them.  Two sets meet in a tree if their sequences share a prefix.  Prefixes
-   are shortened from ``MAX_DEPTH`` until pairs at the similarity sought meet in
-   some tree with the target recall.
-3. Sets that meet, directly or through others, are a family.  Within a family
-   all sets are compared exactly.  A large family is cut into chunks, and every
-   two chunks are compared by a task of their own, which returns sums and a
-   spanning tree of the links, never the pairs.
+2. Each set gets a signature of MinHash values, and every tree of the forest
+   reads them in an order of its own.  Spark sorts these labels, tree by tree,
+   so sets that share a prefix stand side by side.
+3. Matched prefixes start at ``MAX_DEPTH`` values and are shortened level by
+   level until two sets of the similarity sought share one in some tree with the
+   target recall.  Trees share values; the recall is computed with that in mind.
+4. Sets that meet, directly or through others, are a family, and its sets are
+   compared exactly.  In a large family the distance of every set to the grams
+   that most of the family has settles most pairs: two sets near to it must be
+   linked, a near and a far one can't be.  Only chunks that this leaves open are
+   compared, each two by a task of their own, which returns sums and a spanning
+   tree of the links, never the pairs.
 
 Words are runs of letters, digits and underscores, in lower case.
 
@@ -31,10 +35,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakewarden.operators.components import connected_components, hub_edges
+from lakewarden.operators.components import connected_components
 from lakewarden.session import new_run_folder
 
-VALUES, TREES, MAX_DEPTH = 128, 32, 12
+VALUES, TREES, MAX_DEPTH = 128, 32, 8
+#: Distances are kept in steps of this share of the greatest distance that links two sets.
+STEPS = 10
 _WORD = re.compile(r"\w+")
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -53,53 +59,107 @@ def word_grams(text: str, size: int = 5) -> np.ndarray:
     return np.unique(grams)
 
 
-def prefix_depth(similarity: float, recall: float) -> int:
-    """Longest prefix with which pairs of that similarity meet in some tree often enough."""
-    depth = MAX_DEPTH
-    while depth > 1 and 1 - (1 - similarity**depth) ** TREES < recall:
-        depth -= 1
-    return depth
-
-
 class Forest:
-    """Prefix keys of a set in every tree."""
+    """Labels of a set: for every tree, its signature's values in the tree's order."""
 
-    def __init__(self, depth: int):
+    def __init__(self) -> None:
         rng = np.random.default_rng(1)
         self.factors = rng.integers(1, 2**63, VALUES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self.order = np.stack([rng.permutation(VALUES)[:MAX_DEPTH] for _ in range(TREES)])[:, :depth]
+        # Trees cut from one permutation have no value in common.
+        turns = -(-TREES * MAX_DEPTH // VALUES)
+        self.order = np.concatenate([rng.permutation(VALUES).reshape(-1, MAX_DEPTH) for _ in range(turns)])[:TREES]
 
-    def prefixes(self, grams: np.ndarray) -> np.ndarray:
+    def labels(self, grams: np.ndarray) -> np.ndarray:
+        """A row of ``MAX_DEPTH`` 16-bit values per tree."""
         least = np.full(VALUES, np.iinfo(np.uint64).max)
         for at in range(0, len(grams), 2048):
             least = np.minimum(least, (grams[at : at + 2048, None] * self.factors).min(0))
-        keys = np.zeros(TREES, np.uint64)
-        for column in self.order.T:
-            keys = (keys ^ least[column]) * _MIX
-            keys ^= keys >> np.uint64(31)
-        return keys.view(np.int64)
-
-
-def _sketches(docs: DataFrame, id_col: str, text: str, depth: int) -> DataFrame:
-    """doc_id, key of its set of grams (NULL without words) and the prefix keys."""
+        return ((least * _MIX) >> np.uint64(48)).astype(np.uint16)[self.order]
+
+    def recall(self, similarity: float, depth: int, draws: int = 50_000) -> float:
+        """Share of pairs with that similarity that have the first ``depth`` values of some tree in common."""
+        equal = np.random.default_rng(2).random((draws, VALUES), np.float32) < similarity
+        met = np.zeros(draws, bool)
+        for columns in self.order[:, :depth]:
+            met |= equal[:, columns].all(1)
+        return float(met.mean())
+
+    def matched_depth(self, similarity: float, recall: float) -> int:
+        """Shorten prefixes level by level until enough pairs of that similarity share one."""
+        depth = MAX_DEPTH
+        while depth > 1 and self.recall(similarity, depth) < recall:
+            depth -= 1
+        return depth
+
+
+def _sketches(docs: DataFrame, id_col: str, text: str) -> DataFrame:
+    """doc_id, key of its set of grams (NULL without words) and its labels."""
     schema = T.StructType([T.StructField("doc_id", docs.schema[id_col].dataType), T.StructField("key", T.LongType()),
-                           T.StructField("prefixes", T.ArrayType(T.LongType()))])
+                           T.StructField("labels", T.ArrayType(T.BinaryType()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        forest = Forest(depth)
+        forest = Forest()
         for batch in batches:
-            keys, prefixes = [], []
+            keys, labels = [], []
             for value in batch.column(1):
                 grams = word_grams(value.as_py())
                 keys.append(set_key(grams) if len(grams) else None)
-                prefixes.append(forest.prefixes(grams) if len(grams) else None)
+                labels.append([row.tobytes() for row in forest.labels(grams)] if len(grams) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))], names=schema.names
+                [batch.column(0), pa.array(keys, pa.int64()), pa.array(labels, pa.list_(pa.binary()))], names=schema.names
             )
 
     return docs.select(F.col(id_col), F.coalesce(text, F.lit(""))).mapInArrow(run, schema)
 
 
+def _neighbours(labels: DataFrame, depth: int) -> DataFrame:
+    """Edges (hi, lo) from sorted labels to the first one with the same prefix.
+
+    A task's first and last label are returned too, with tree and label, because
+    their neighbours may be in the tasks before and after.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, ends = None, []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            tree, key = (batch.column(n).to_numpy(zero_copy_only=False) for n in ("tree", "hi"))
+            values = np.frombuffer(b"".join(batch.column("label").to_pylist()), np.uint16).reshape(-1, MAX_DEPTH)
+            ends = [*ends[:1], (tree[0], values[0], key[0]), (tree[-1], values[-1], key[-1])]
+            prefix = np.column_stack([tree.astype(np.uint16), values[:, :depth]])
+            new = np.ones(len(key), bool)
+            new[1:] = (prefix[1:] != prefix[:-1]).any(1)
+            first = key[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
+            if before is not None and (before[0] == prefix[0]).all():
+                first[np.cumsum(new) == 1] = before[1]
+            before = prefix[-1], first[-1]
+            joined = first != key
+            yield _edges(key[joined], first[joined])
+        if ends:
+            tree, values, key = zip(ends[0], ends[-1])
+            yield _edges(key, key, tree, [v.tobytes() for v in values])
+
+    return labels.sortWithinPartitions("tree", "label", "hi").mapInArrow(run, "hi long, lo long, tree int, label binary")
+
+
+def _edges(hi, lo, tree=None, label=None) -> pa.RecordBatch:
+    none = [None] * len(hi)
+    columns = [pa.array(hi, pa.int64()), pa.array(lo, pa.int64()), pa.array(tree or none, pa.int32()), pa.array(label or none, pa.binary())]
+    return pa.RecordBatch.from_arrays(columns, names=["hi", "lo", "tree", "label"])
+
+
+def _families(sets: DataFrame, depth: int, folder: str) -> DataFrame:
+    """key and family of all sets that share a prefix of ``depth`` values with another one."""
+    labels = sets.select(F.col("key").alias("hi"), F.posexplode("labels").alias("tree", "label"))
+    _neighbours(labels.repartitionByRange("tree", "label", "hi"), depth).write.parquet(f"{folder}/edges")
+    edges = sets.sparkSession.read.parquet(f"{folder}/edges")
+    across = _neighbours(edges.where("label IS NOT NULL").select("hi", "tree", "label").repartition(1), depth)
+    return connected_components(edges.unionByName(across).select("hi", "lo")).select(
+        F.col("node").alias("key"), F.col("root").alias("family")
+    )
+
+
 def set_key(grams: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(grams.tobytes()) - 2**63
 
@@ -148,6 +208,66 @@ def _compare(similarity: float):
     return compare
 
 
+def _common_grams(rows: pd.DataFrame) -> pd.DataFrame:
+    """The grams that more than half of the given sets of each family have."""
+    out = []
+    for family, sets in rows.groupby("family")["grams"]:
+        grams, counts = np.unique(np.concatenate([np.frombuffer(s, np.uint64) for s in sets]), return_counts=True)
+        out.append((family, grams[2 * counts > len(sets)].tobytes()))
+    return pd.DataFrame(out, columns=["family", "common"])
+
+
+def _with_steps(members: DataFrame, similarity: float) -> DataFrame:
+    """Add ``step``: the distance to the family's common grams, in whole steps."""
+    schema = T.StructType([*(f for f in members.schema.fields if f.name != "common"), T.StructField("step", T.IntegerType())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            steps = []
+            for grams, common in zip(batch.column("grams").to_pylist(), batch.column("common").to_pylist()):
+                a, b = np.frombuffer(grams, np.uint64), np.frombuffer(common or b"", np.uint64)
+                shared = len(np.intersect1d(a, b, assume_unique=True))
+                steps.append(int((1 - shared / (len(a) + len(b) - shared)) * STEPS / max(1 - similarity, 1e-9) + 1e-9))
+            columns = [batch.column(f.name) for f in schema.fields[:-1]]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(steps, pa.int32())], names=schema.names)
+
+    return members.mapInArrow(run, schema)
+
+
+def _large_families(members: DataFrame, similarity: float, chunk_sets: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """What distances settle in large families (key, joined, links), and the chunks left to compare.
+
+    By the triangle inequality two sets are linked if their distances to the
+    common grams add up to at most the greatest linking distance, and not linked
+    if they differ by more than it.
+    """
+    # One set in every ``chunks`` names the common grams: about ``chunk_sets`` a family. Any choice gives the same links.
+    some = members.where(F.pmod(F.xxhash64("key"), F.col("chunks")) == 0).select("family", "grams")
+    common = some.groupBy("family").applyInPandas(_common_grams, "family long, common binary")
+    _with_steps(members.join(common, "family", "left"), similarity).write.parquet(f"{folder}/large")
+    members = members.sparkSession.read.parquet(f"{folder}/large")
+    steps = members.groupBy("family", "step").agg(
+        F.ceil(F.count(F.lit(1)) / chunk_sets).cast("long").alias("parts"), F.sum("copies").alias("copies"), F.min("key").alias("hub")
+    )
+    steps = steps.groupBy("family").agg(F.array_sort(F.collect_list(F.struct("step", "parts", "copies", "hub"))).alias("steps"))
+    members = members.join(steps, "family")
+    near = F.filter("steps", lambda s: s["step"] + F.col("step") + 2 <= STEPS)
+    own = F.when(2 * F.col("step") + 2 <= STEPS, F.col("copies")).otherwise(0)
+    settled = members.where(F.size(near) > 0).select(
+        "key", near[0]["hub"].alias("joined"), (F.aggregate(near["copies"], F.lit(0).cast("long"), lambda a, b: a + b) - own).alias("links")
+    ).where("links > 0")
+
+    chunk = lambda step, part: step.cast("long") * 2**32 + part
+    unsure = F.filter("steps", lambda s: (s["step"] + F.col("step") + 2 > STEPS) & (F.abs(s["step"] - F.col("step")) <= STEPS))
+    others = F.flatten(F.transform(unsure, lambda s: F.transform(F.sequence(F.lit(0).cast("long"), s["parts"] - 1), lambda p: chunk(s["step"], p))))
+    parts = F.filter("steps", lambda s: s["step"] == F.col("step"))[0]["parts"]
+    open_chunks = (
+        members.withColumn("chunk", chunk(F.col("step"), F.pmod(F.xxhash64("key", F.lit(1)), parts))).withColumn("other", F.explode(others))
+        .withColumns({"a": F.least("chunk", "other"), "b": F.greatest("chunk", "other")}).withColumn("unit", F.xxhash64("family", "a", "b"))
+    )
+    return settled, open_chunks
+
+
 def near_duplicates(
     docs: DataFrame,
     similarity: float = 0.8,
@@ -162,20 +282,16 @@ def near_duplicates(
     Documents connected by links are a class, named by its least id.
     """
     spark, folder = docs.sparkSession, new_run_folder(docs.sparkSession, "near-duplicates")
-    _sketches(docs, id_col, text, prefix_depth(similarity, recall)).write.parquet(f"{folder}/sketches")
+    _sketches(docs, id_col, text).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
-    sets = sketches.where("key IS NOT NULL").groupBy("key").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"), F.any_value("prefixes").alias("prefixes")
-    )
-    met = sets.select("key", F.posexplode("prefixes").alias("tree", "prefix"))
-    family = connected_components(hub_edges(met, "key", ["tree", "prefix"])).select(
-        F.col("node").alias("key"), F.col("root").alias("family")
-    )
+    sketches.where("key IS NOT NULL").groupBy("key").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"), F.any_value("labels").alias("labels")
+    ).write.parquet(f"{folder}/labelled")
+    sets = spark.read.parquet(f"{folder}/labelled")
+    family = _families(sets, Forest().matched_depth(similarity, recall), folder)
     sizes = family.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / chunk_sets).cast("int").alias("chunks"))
-    sets.drop("prefixes").join(family, "key", "left").join(sizes, "family", "left").write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
 
-    members = sets.where("family IS NOT NULL").withColumn("chunk", F.pmod(F.xxhash64("key"), F.col("chunks")).cast("int"))
+    members = sets.drop("labels").join(family, "key").join(sizes, "family")
     texts = docs.select(F.col(id_col).alias("first_id"), F.col(text).alias("text")).join(members, "first_id")
     fields = [f for f in members.schema.fields if f.name != "first_id"]
     schema = T.StructType([*fields, T.StructField("grams", T.BinaryType())])
@@ -187,15 +303,17 @@ def near_duplicates(
             columns = [*batch.columns[1:], pa.array([g.tobytes() for g in grams], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=schema.names).filter(pa.array(same, pa.bool_()))
 
-    other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    units = (
-        texts.select("text", *[f.name for f in fields]).mapInArrow(cut, schema).withColumn("other", other)
-        .withColumns({"a": F.least("chunk", "other"), "b": F.greatest("chunk", "other")})
-        # Small families share a task call; each two chunks of a large one have their own.
-        .withColumn("unit", F.when(F.col("chunks") == 1, F.pmod(F.xxhash64("family"), F.lit(997))).otherwise(F.xxhash64("family", "a", "b")))
-        .select("unit", "family", "a", "b", "key", "chunk", "copies", "grams")
+    texts.select("text", *[f.name for f in fields]).mapInArrow(cut, schema).write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+    settled, open_chunks = _large_families(members.where("chunks > 1").dropDuplicates(["key"]), similarity, chunk_sets, folder)
+    zero = F.lit(0).cast("long")
+    # Small families share a task call.
+    whole = members.where("chunks = 1").withColumns({"chunk": zero, "a": zero, "b": zero, "unit": F.pmod(F.xxhash64("family"), F.lit(997))})
+    columns = ["unit", "family", "a", "b", "key", "chunk", "copies", "grams"]
+    compared = whole.select(columns).unionByName(open_chunks.select(columns)).groupBy("unit").applyInPandas(
+        _compare(similarity), "key long, joined long, links long"
     )
-    units.groupBy("unit").applyInPandas(_compare(similarity), "key long, joined long, links long").write.parquet(f"{folder}/links")
+    compared.unionByName(settled).write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     roots = connected_components(links.select(F.col("key").alias("hi"), F.col("joined").alias("lo")))
     found = (

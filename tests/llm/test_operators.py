@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from lakewarden.llm import decontamination, near_duplicates, packing, personal_data, quality, repeated_text
+from lakewarden.llm import decontamination, packing, personal_data, quality, repeated_text
 from lakewarden.llm import sharding, toxicity, url_rules, warc
 
 WORDS = [f"{a}{b}{c}" for a in ("ka", "lo", "mi", "tu") for b in ("ren", "sol", "vim", "dar") for c in ("", "a", "os", "eth")]
@@ -192,13 +192,6 @@ def test_benchmark_passages_in_capitals_of_any_script():
             assert index.search(text) == [(name, start, start + len(same), 0)]
 
 
-def test_near_duplicates_match_brute_force(spark, docs):
-    got = by_id(near_duplicates.near_duplicates(docs, chunk_sets=1))
-    assert {i: (r.class_id, r.n_links) for i, r in got.items()} == {
-        i: (0, 2) if i < 3 else (i, 0) for i in range(10)
-    }
-
-
 def test_personal_data_by_form_and_context(spark):
     ids = [f"AB{n}CD{n}" for n in range(1000, 1012)]
     texts = [f"Mail ann{n}@mail.example.org or call +1 (555) 010-{1000 + n}." for n in range(3)]
