@@ -41,8 +41,13 @@ HINTS = {
     "phone": "digit AND contains(text, '+')",
     "id": "digit",
 }
-#: Other runs of letters and digits that may identify someone: at least 8 long, with a digit.
-IDENTIFIER = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{8,}+"
+#: Any other token with a digit may identify someone; inner hyphens, dots, slashes and underscores belong to it.
+IDENTIFIER = (
+    r"(?<![A-Za-z0-9])(?<![A-Za-z0-9][-./_])(?=(?:[A-Za-z]++[-./_])*+[A-Za-z]*+[0-9])"
+    r"[A-Za-z0-9]++(?:[-./_][A-Za-z0-9]++)*+"
+)
+#: Places are summed up within blocks of matches first, so that the time grows with their number and not its square.
+BLOCK = 64
 SECRET = r"^(?:[0-9a-f]{32,}|[0-9A-F]{32,})$"
 SPANS = "array<struct<start:int,end:int,value:string,before:string>>"
 
@@ -79,6 +84,8 @@ def spans_of(text: Column, form: str) -> Column:
         F.split(text, form, -1).alias("gap"), F.regexp_extract_all(text, F.lit(form), F.lit(0)).alias("value")
     )
 
+    none = F.array().cast(SPANS)
+
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
@@ -88,8 +95,24 @@ def spans_of(text: Column, form: str) -> Column:
             F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
         )
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(pairs, start, add, lambda s: s["spans"])
+    def in_blocks(pairs: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(pairs), F.lit(BLOCK))
+        empty = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+        return F.transform(starts, lambda at: F.aggregate(F.slice(pairs, at, F.lit(BLOCK)), empty, add))
+
+    def with_offsets(blocks: Column) -> Column:
+        ends = F.aggregate(blocks, F.array(F.lit(0)), lambda ends, b: F.concat(ends, F.array(F.element_at(ends, -1) + b["at"])))
+        return F.arrays_zip(blocks.alias("block"), ends.alias("offset"))
+
+    def moved(block: Column) -> Column:
+        return F.transform(block["block"]["spans"], lambda s: F.struct(
+            (s["start"] + block["offset"]).alias("start"), (s["end"] + block["offset"]).alias("end"), s["value"].alias("value"), s["before"].alias("before")
+        ))
+
+    # A lambda's argument is computed once, however often it is used.
+    once = lambda value, use: F.transform(F.array(value), use)[0]
+    blocks = once(once(pairs, in_blocks), with_offsets)
+    return F.flatten(F.transform(F.filter(blocks, lambda b: b["block"].isNotNull()), moved))
 
 
 def _hinted_spans(kind: str) -> Column:
@@ -125,15 +148,16 @@ def confident_patterns(mentions: DataFrame, rounds: int = 3, confidence: float =
         patterns = (
             edges.join(trust, "value", "left").groupBy("pattern")
             .agg(F.avg(F.coalesce("trust", F.lit(0.0))).alias("share"), F.count(F.lit(1)).alias("n"))
-            .where((F.col("n") >= support) & (F.col("share") >= confidence)).select("pattern", "share")
+            .where(F.col("n") >= support).select("pattern", F.when(F.col("share") >= confidence, F.col("share")).otherwise(0.0).alias("share"))
         )
         patterns.write.parquet(f"{folder}/patterns-{turn}")
         patterns = spark.read.parquet(f"{folder}/patterns-{turn}")
+        # The mean over its patterns keeps small numbers, which stand behind all sorts of words, from spreading trust.
         trust = (
             edges.join(patterns, "pattern", "left").groupBy("value")
-            .agg(F.greatest(F.max(F.col("known").cast("double")), F.max("share")).alias("trust")).where("trust > 0")
+            .agg(F.greatest(F.max(F.col("known").cast("double")), F.avg("share")).alias("trust")).where("trust > 0")
         )
-    return patterns.select("pattern")
+    return patterns.where("share > 0").select("pattern")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:

@@ -195,6 +195,7 @@ def test_benchmark_passages_in_capitals_of_any_script():
 def test_personal_data_by_form_and_context(spark):
     ids = [f"AB{n}CD{n}" for n in range(1000, 1012)]
     texts = [f"Mail ann{n}@mail.example.org or call +1 (555) 010-{1000 + n}." for n in range(3)]
+    ids[1:3] = ["123-45-6789", "EMP-48213"]
     texts += [f"é key = {'0a' * 16}{n:08d} end" for n in range(60)] + [f"key = {i} end" for i in ids]
     texts += ["4111 1111 1111 1111 and 4111 1111 1111 1112, 10.0.0.256 or 10.0.0.255", None, "", "1 " * 20000, "a" * 50000]
     table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
@@ -202,7 +203,15 @@ def test_personal_data_by_form_and_context(spark):
     pieces = {i: [(s.kind, texts[i][s.start : s.end]) for s in r.spans] for i, r in got.items()}
     assert pieces[1] == [("email", "ann1@mail.example.org"), ("phone", "+1 (555) 010-1001")]
     assert pieces[75] == [("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111")]
-    assert pieces[63] == [("id", ids[0])] and pieces[76] == pieces[77] == pieces[79] == []
+    assert [pieces[n] for n in (63, 64, 65)] == [[("id", i)] for i in ids[:3]] and pieces[76] == pieces[77] == pieces[79] == []
+
+
+def test_places_of_many_identifiers(spark):
+    text = " é ".join(f"c{n}-x/{n % 7}" for n in range(40_000)) + " a-b-c no--5"
+    table = spark.createDataFrame([(text,)], "text string")
+    spans = table.select(personal_data.spans_of(F.col("text"), personal_data.IDENTIFIER).alias("s")).first().s
+    want = [(m.start(), m.end()) for m in re.finditer(r"c\d+-x/\d|5$", text)]
+    assert [(s.start, s.end) for s in spans] == want and all(text[s.start : s.end] == s.value for s in spans)
 
 
 def test_pipeline_stages_take_odd_rows(spark, data_root):
