@@ -184,3 +184,10 @@ def test_previous_row_across_buckets(spark):
         spark.createDataFrame(data, "fetch_id long, fetched_at timestamp"), ["fetched_at", "fetch_id"], ["fetch_id"]
     ).collect()}
     assert got == {10: None, 11: 10, 12: 11, 13: 12, 14: 13, 15: 14}
+
+
+def test_response_bodies_are_parsed_a_fixed_number_of_times(spark):
+    docs = spark.createDataFrame([(1, None, 200, '{"Event": {"id": "1"}}')], "fetch_id long, fetched_at timestamp, status_code int, body string")
+    for parsed in (ti.usable_events(docs), ti.parsed_event_documents(docs)):
+        # Not once for every field that is read from it.
+        assert parsed._jdf.queryExecution().optimizedPlan().toString().count("from_json(") <= 5
