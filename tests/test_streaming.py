@@ -207,3 +207,16 @@ def test_a_failed_compaction_leaves_the_old_state(spark, workdir, monkeypatch):
         with pytest.raises(ZeroDivisionError):
             compact_alert_tables(spark, tables)
     assert rows(open_alert_tables(spark, tables)) == before
+
+
+def test_alert_files_hold_the_body_of_an_envelope_once(spark, workdir):
+    # A made-up envelope of 20 records whose body does not compress below half its size.
+    note = os.urandom(1_500_000).hex()
+    body = json.dumps({"records": [_rec("SecurityAlert")] * 20, "note": note})
+    _write(spark, workdir + "/in", "a.parquet", [_env(1, [], raw=body)], 1)
+    tables = workdir + "/tables"
+    await_all(start_alert_ingest(read_envelope_stream(spark, workdir + "/in"), tables, workdir + "/ckpt", available_now=True).queries)
+    for _ in ("as streamed", "as compacted"):
+        assert open_alert_tables(spark, tables).where(F.length("body") == len(body)).count() == 20
+        assert table_files(spark, tables).first()["bytes"] < 2 * len(body)
+        compact_alert_tables(spark, tables)
