@@ -24,7 +24,7 @@ from lakewarden.functions.times import MICROS_PER_DAY, utc_date, whole_epoch_sec
 from lakewarden.operators.dedupe import latest_per_key
 from lakewarden.operators.layout import ATTRIBUTE_WRITE_PARTITIONS, FEED_WRITE_PARTITIONS, cached
 from lakewarden.operators.merge import upsert
-from lakewarden.operators.parts import merge_into_parts
+from lakewarden.operators.parts import merge_parts, stored_by
 from lakewarden.operators.sequences import previous_row
 from lakewarden.operators.writes import create_table, replace_table
 from lakewarden.session import new_run_folder
@@ -195,8 +195,8 @@ def load_day(spark: SparkSession, calls: DataFrame, docs: DataFrame, root: str,
 
         def merge(name: str) -> tuple[int, int]:
             batch, key = batches[name]
-            log = merge_into_parts(spark, batch.withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")), f"{root}/{name}", key, "part")
-            return tuple(log.agg(F.coalesce(F.sum("inserted"), F.lit(0)), F.coalesce(F.sum("replaced"), F.lit(0))).first())
+            log = merge_parts(spark, batch.withColumn("part", F.pmod(F.xxhash64(key), F.lit(parts)).cast("int")), f"{root}/{name}", key, "part")
+            return sum(inserted for _, inserted, _, _ in log), sum(replaced for _, _, replaced, _ in log)
 
         with ThreadPoolExecutor(len(batches)) as pool:
             return dict(zip(batches, pool.map(merge, batches)))
@@ -207,10 +207,11 @@ def daily_loads(spark: SparkSession, calls: DataFrame, docs: DataFrame, root: st
     day = utc_date(F.col("fetched_at"))
     days = calls.select(day.alias("day")).union(docs.select(day)).distinct().orderBy("day").collect()
     log, rows = [], Counter()
-    for (date,) in days:
-        for name, (inserted, updated) in load_day(spark, calls.where(day == date), docs.where(day == date), root, parts).items():
-            rows[name] += inserted
-            log.append((date, name, inserted, updated, rows[name]))
+    with stored_by(docs.withColumn("day", day), "day") as docs_of:
+        for (date,) in days:
+            for name, (inserted, updated) in load_day(spark, calls.where(day == date), docs_of(date), root, parts).items():
+                rows[name] += inserted
+                log.append((date, name, inserted, updated, rows[name]))
     return spark.createDataFrame(log, "load_date date, table_name string, inserted long, updated long, rows_after long")
 
 

@@ -2,9 +2,10 @@
 
 from pyspark.sql import functions as F
 
-from lakewarden.operators.parts import merge_into_parts, open_parts
+from lakewarden.operators.parts import merge_into_parts, merge_parts, open_parts, stored_by
 from lakewarden.plans import jobs, syslog, threat_intel
-from lakewarden.session import hadoop_path
+from lakewarden.session import hadoop_path, settings
+from lakewarden.streaming.syslog_files import delivery_applier
 from tests.helpers import rows
 
 
@@ -36,6 +37,44 @@ def test_a_merge_leaves_the_files_of_other_parts(spark, workdir):
     assert files(spark, path) == after
 
 
+def test_a_merge_runs_few_tasks_whatever_the_shuffle_setting(spark, workdir):
+    with settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        table = spark.createDataFrame([(i, i // 10) for i in range(400)], "id long, part long")
+        merge_parts(spark, table, f"{workdir}/table", "id", "part")
+        spark.sparkContext.setJobGroup("small merge", "a few keys")
+        batch = table.where("id < 15").dropDuplicates(["id"])
+        assert sorted(merge_parts(spark, batch, f"{workdir}/table", "id", "part")) == [(0, 0, 10, 10), (1, 0, 5, 10)]
+    status = spark.sparkContext.statusTracker()
+    stages = {s for job in status.getJobIdsForGroup("small merge") for s in status.getJobInfo(job).stageIds}
+    assert 0 < sum(status.getStageInfo(s).numCompletedTasks for s in stages if status.getStageInfo(s)) < 200
+    spark.sparkContext.setJobGroup("other", "other")
+
+
+def test_parts_with_any_name_are_merged(spark, workdir):
+    first = spark.createDataFrame([(1, "a/b"), (2, "c d"), (3, None), (4, "e")], "id long, part string")
+    merge_parts(spark, first, f"{workdir}/t", "id", "part")
+    batch = spark.createDataFrame([(1, "a/b"), (5, "a/b"), (3, None)], "id long, part string")
+    assert set(merge_parts(spark, batch, f"{workdir}/t", "id", "part")) == {("a/b", 1, 1, 2), (None, 0, 1, 1)}
+    assert open_parts(spark, f"{workdir}/t", first.schema).count() == 5
+
+
+def test_rows_stored_by_value_read_as_one_value(spark):
+    df = spark.createDataFrame([(1, "x"), (2, "x"), (3, None), (4, "")], "id long, v string")
+    with stored_by(df, "v") as rows_of:
+        assert [rows(rows_of(v)) == rows(df.where(F.col("v").eqNullSafe(F.lit(v)))) for v in ("x", None, "", "y")] == [True] * 4
+
+
+def test_a_landed_file_leaves_other_parts_of_the_syslog_table(spark, data_root, workdir):
+    lines = spark.read.parquet(f"{data_root}/sf0.001/syslog_lines.parquet").where("EventId IS NOT NULL").dropDuplicates(["EventId"])
+    apply = delivery_applier(f"{workdir}/syslog", f"{workdir}/applied")
+    far = lines.limit(20).withColumn("EventId", F.col("EventId") + 10**9)
+    apply(lines.unionAll(far), 0)
+    before = files(spark, f"{workdir}/syslog")
+    apply(far, 1)
+    after = files(spark, f"{workdir}/syslog")
+    assert before.keys() == after.keys() and {p for p in after if after[p] == before[p]}
+
+
 def test_deliveries_merged_by_part_equal_the_whole_load(spark, data_root, workdir):
     lines = spark.read.parquet(f"{data_root}/odd/syslog_lines.parquet")
     log = syslog.merge_deliveries(spark, lines, f"{workdir}/syslog")
