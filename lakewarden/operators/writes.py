@@ -16,7 +16,8 @@ results atomically; this module targets plain Parquet.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -33,6 +34,9 @@ from lakewarden.sources.tables import open_table, table_exists
 # Tables whose current contents this process wrote as a whole.
 _written: set[str] = set()
 
+# Batches that are appended in one write; the plan of a write grows with their number.
+BATCHES_AT_ONCE = 32
+
 
 def check_append_schema(table: T.StructType, batch: T.StructType) -> list[str]:
     """Raise on a column whose type differs; return the batch's new columns."""
@@ -61,12 +65,47 @@ def append_evolve(spark: SparkSession, df: DataFrame, path: str, partitions: int
 
     Returns the names of columns the batch added.  Old rows read NULL in them.
     """
-    if not table_exists(spark, path):
-        create_table(df, path, partitions)
-        return list(df.columns)
-    new = check_append_schema(open_table(spark, path, merge_schema=True).schema, df.schema)
-    rebalance(df, partitions).write.mode("append").parquet(path)
-    return new
+    return append_batches(spark, [df], path, partitions)
+
+
+def append_batches(
+    spark: SparkSession, batches: Iterable[DataFrame], path: str, partitions: int | None = None, at_once: int = BATCHES_AT_ONCE
+) -> list[str]:
+    """Append every batch whole and in order, as ``append_evolve`` does one; returns all columns they added.
+
+    The table's schema is read once and then followed from batch to batch.  Successive batches
+    with the same columns share a write.  A batch that conflicts with the table raises after
+    those before it are written.
+    """
+    exists = table_exists(spark, path)
+    table = open_table(spark, path, merge_schema=True).schema if exists else T.StructType([])
+    added, waiting = [], []
+
+    def write() -> None:
+        nonlocal exists
+        if waiting:
+            rows = reduce(DataFrame.union, waiting)
+            if exists:
+                rebalance(rows, partitions).write.mode("append").parquet(path)
+            else:
+                create_table(rows, path, partitions)
+            exists = True
+            waiting.clear()
+
+    try:
+        for df in batches:
+            schema = df.schema
+            new = check_append_schema(table, schema)
+            if waiting and (len(waiting) == at_once or schema != waiting[0].schema):
+                write()
+            table = T.StructType(table.fields + [f for f in schema.toNullable().fields if f.name in new])
+            added += new
+            waiting.append(df)
+    except SchemaMismatch:
+        write()
+        raise
+    write()
+    return added
 
 
 def replace_table(spark: SparkSession, df: DataFrame, path: str, partitions: int | None = None) -> None:

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from lakewarden.operators.merge import SchemaMismatch
 from lakewarden.operators.writes import (
+    append_batches,
     append_evolve,
     create_table,
     overwrite_table,
@@ -32,6 +33,24 @@ def test_conflicting_type_fails_before_any_write(spark, workdir):
     assert rows(open_table(spark, path)) == rows([(1, "a")])
 
 
+def test_many_batches_are_appended_whole_in_few_writes(spark, workdir):
+    path = workdir + "/t"
+    old = [spark.createDataFrame([(i, "a"), (i, "a")], "id long, v string") for i in range(20)]
+    new = [spark.createDataFrame([(i, "b", "r")], "id long, v string, rule string") for i in range(20, 40)]
+    assert append_batches(spark, iter(old + new + old[:1]), path, partitions=1) == ["id", "v", "rule"]
+    got = open_table(spark, path, merge_schema=True).select("id", "v", "rule")
+    assert rows(got) == rows([(i, "a", None) for i in [0, *range(20)] for _ in "ab"] + [(i, "b", "r") for i in range(20, 40)])
+    assert count_data_files(spark, path) == 3
+
+
+def test_a_conflicting_batch_stops_after_those_before_it(spark, workdir):
+    path = workdir + "/t"
+    batches = [spark.createDataFrame([(i, "a")], "id long, v string") for i in (1, 2)]
+    with pytest.raises(SchemaMismatch):
+        append_batches(spark, [*batches, spark.createDataFrame([("x",)], "id string"), *batches], path)
+    assert rows(open_table(spark, path)) == rows([(1, "a"), (2, "a")])
+
+
 def test_overwrite_refuses_changed_schema_and_keeps_table(spark, workdir):
     path = workdir + "/t"
     create_table(spark.createDataFrame([(1, "a")], "id long, v string"), path)
