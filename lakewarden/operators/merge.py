@@ -24,7 +24,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 _SRC = "__src_"
 _HIT = "__matched"
@@ -34,40 +33,35 @@ class SchemaMismatch(ValueError):
     """A batch cannot be written to a table without changing the table's schema."""
 
 
+def _quoted(columns: Sequence[str]) -> list[str]:
+    return [f"`{c}`" for c in columns]
+
+
 def align_to(source: DataFrame, target_columns: Sequence[str]) -> DataFrame:
     """Select the target's columns from the source; raise if any is missing."""
     missing = [c for c in target_columns if c not in source.columns]
     if missing:
         raise SchemaMismatch(f"batch lacks table columns {missing}")
-    return source.select(*[F.col(f"`{c}`") for c in target_columns])
+    return source.select(*_quoted(target_columns))
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge ``source`` into ``target`` on ``keys``; returns the new table contents."""
+    """Merge ``source`` into ``target`` on ``keys``; returns the new table contents.
+
+    Columns are written as SQL text: building them one by one takes longer than merging a small batch.
+    """
     keys = list(keys)
     cols = target.columns
-    src = align_to(source, cols)
-    src = src.select(*[F.col(f"`{c}`").cast(t) for c, t in target.dtypes])
-    src = src.toDF(*cols)
-    renamed = src.select(
-        *[F.col(f"`{c}`").alias(c if c in keys else _SRC + c) for c in cols],
-        F.lit(True).alias(_HIT),
-    )
-    any_null_key = F.lit(False)
-    for k in keys:
-        any_null_key = any_null_key | F.col(f"`{k}`").isNull()
+    src = align_to(source, cols).selectExpr(*[f"CAST(`{c}` AS {t}) AS `{c}`" for c, t in target.dtypes])
+    renamed = src.selectExpr(*[f"`{c}`" if c in keys else f"`{c}` AS `{_SRC + c}`" for c in cols], f"true AS {_HIT}")
+    any_null_key = " OR ".join(f"`{k}` IS NULL" for k in keys)
     # NULL keys never match: route those rows around the join, so a large set
     # of NULL-key rows never piles up in the one partition NULL hashes to.
     null_keyed = target.where(any_null_key)
-    keyed = target.where(~any_null_key)
-    updated = keyed.join(renamed, on=keys, how="left").select(
-        *[
-            F.col(f"`{c}`")
-            if c in keys
-            else F.when(F.col(_HIT), F.col(f"`{_SRC + c}`")).otherwise(F.col(f"`{c}`")).alias(c)
-            for c in cols
-        ]
+    keyed = target.where(f"NOT ({any_null_key})")
+    updated = keyed.join(renamed, on=keys, how="left").selectExpr(
+        *[f"`{c}`" if c in keys else f"IF({_HIT}, `{_SRC + c}`, `{c}`) AS `{c}`" for c in cols]
     )
-    target_keys = keyed.select(*[F.col(f"`{k}`") for k in keys]).distinct()
-    inserted = src.join(target_keys, on=keys, how="left_anti").select(*[F.col(f"`{c}`") for c in cols])
+    target_keys = keyed.select(*_quoted(keys)).distinct()
+    inserted = src.join(target_keys, on=keys, how="left_anti").select(*_quoted(cols))
     return updated.unionByName(null_keyed).unionByName(inserted)

@@ -84,3 +84,13 @@ def test_dedupe_hot_key_matches_brute_force(spark):
 def test_latest_per_key(spark):
     df = spark.createDataFrame([("a", 1, 1, "old"), ("a", 2, 0, "new"), ("b", 1, 1, "only")], "id string, t int, f int, x string")
     assert rows(latest_per_key(df, ["id"], ["t", "f"])) == rows([("a", 2, 0, "new"), ("b", 1, 1, "only")])
+
+
+def test_a_wide_merge_is_built_in_few_calls_to_spark(spark, monkeypatch):
+    table = spark.range(3).selectExpr("id", *[f"id AS c{i}" for i in range(100)])
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda *a, **k: calls.append(1) or send(*a, **k))
+    merged = upsert(table, table, ["id"])
+    assert len(calls) < 4000
+    assert rows(merged) == rows(table)
