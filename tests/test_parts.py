@@ -50,6 +50,21 @@ def test_a_merge_runs_few_tasks_whatever_the_shuffle_setting(spark, workdir):
     spark.sparkContext.setJobGroup("other", "other")
 
 
+def test_a_merge_without_a_log_counts_nothing(spark, workdir):
+    first = spark.createDataFrame([(1, "old", 0), (2, "old", 0), (None, "old", None)], "id long, v string, part long")
+    batch = spark.createDataFrame([(2, "new", 0), (3, "new", 0), (None, "new", None)], first.schema)
+    jobs_run = {}
+    for log in (True, False):
+        path = f"{workdir}/{log}"
+        merge_parts(spark, first, path, "id", "part")
+        spark.sparkContext.setJobGroup(path, "merge")
+        assert bool(merge_parts(spark, batch, path, "id", "part", log=log)) == log
+        jobs_run[log] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(path))
+    spark.sparkContext.setJobGroup("other", "other")
+    assert jobs_run[False] < jobs_run[True]
+    assert rows(spark.read.parquet(f"{workdir}/False")) == rows(spark.read.parquet(f"{workdir}/True"))
+
+
 def test_parts_with_any_name_are_merged(spark, workdir):
     first = spark.createDataFrame([(1, "a/b"), (2, "c d"), (3, None), (4, "e")], "id long, part string")
     merge_parts(spark, first, f"{workdir}/t", "id", "part")
