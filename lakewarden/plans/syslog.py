@@ -37,7 +37,7 @@ from lakewarden.functions.times import (
     utc_hour,
 )
 from lakewarden.operators.dedupe import dedupe_by_key
-from lakewarden.operators.layout import SYSLOG_WRITE_PARTITIONS, rebalance
+from lakewarden.operators.layout import SYSLOG_WRITE_PARTITIONS, cached, rebalance
 from lakewarden.operators.merge import upsert
 from lakewarden.operators.parts import merge_parts, stored_by
 from lakewarden.operators.ranges import sums_in_ranges
@@ -150,7 +150,8 @@ def load_landed_deliveries(spark: SparkSession, paths: Iterable[str], table_path
     readable, unsupported = split_readable(paths)
     if readable:
         options = {"csv": {"multiline": True}, "xml": {"row_tag": "line"}}
-        ingest_syslog(spark, read_by_extension(spark, readable, schema=schema, options=options), table_path)
+        with cached(read_by_extension(spark, readable, schema=schema, options=options)) as lines:  # so each file is parsed once
+            ingest_syslog(spark, lines, table_path)
     return {"loaded": readable, "unsupported": unsupported}
 
 

@@ -158,6 +158,20 @@ def test_replayed_micro_batch_is_not_applied_twice(spark, workdir):
     assert rows(open_table(spark, workdir + "/t")) == once
 
 
+def test_landed_lines_are_parsed_once(spark, workdir, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(key):
+        parsed.add(1)
+        return key
+
+    lines = spark.createDataFrame(_deliveries(), RAW).withColumn("EventId", counted("EventId"))
+    monkeypatch.setattr(syslog, "read_by_extension", lambda *_, **__: lines)
+    syslog.load_landed_deliveries(spark, ["f1.csv", "f2.csv"], workdir + "/syslog")
+    assert parsed.value == len(_deliveries())
+
+
 def test_lines_that_are_alike_stay_together_when_spread_over_files(spark, workdir):
     programs = ["cron", "nginx", "sshd"]
     lines = spark.range(600, numPartitions=1).select(
